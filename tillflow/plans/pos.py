@@ -52,7 +52,7 @@ from tillflow.functions.parsing import (
 from tillflow.operators.dedupe import dedupe_within
 from tillflow.operators.ids import dense_ids_in_order
 from tillflow.operators.voids import cancel_voids, net_amounts
-from tillflow.session import broadcast_if_small, new_work_dir
+from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir
 from tillflow.sources.tables import read_table
 
 # Record tags a till writes; any other text in field 2 makes the line unreadable.
@@ -453,7 +453,8 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored fact back with its declared schema (``tx_date`` stays text)."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path)
+    with listing_parallelism(spark):
+        return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

@@ -89,3 +89,16 @@ def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextlib.contextmanager
+def listing_parallelism(spark: SparkSession) -> Iterator[None]:
+    """List a partitioned table's folders with at most one task per core.
+
+    Spark otherwise starts one listing task per partition folder (up to
+    10,000), which costs more than the listing itself for tables with many
+    small date partitions.
+    """
+    cores = str(max(1, spark.sparkContext.defaultParallelism))
+    with session_conf(spark, **{"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        yield

@@ -114,3 +114,30 @@ def as_map(text: Column, item_sep: str = ",", key_sep: str = ":", value_type: st
     pairs = F.str_to_map(text, F.lit(item_sep), F.lit(key_sep))
     typed = F.transform_values(pairs, lambda _k, v: v.try_cast(value_type))
     return F.when(text == "", F.create_map().cast(f"map<string,{value_type}>")).otherwise(typed)
+
+
+def read_delimited_nested(
+    spark: SparkSession,
+    path: str,
+    layout: list[tuple[str, str, str]],
+    field_sep: str = "|",
+    item_sep: str = ",",
+    key_sep: str = ":",
+) -> DataFrame:
+    """Read text whose fields hold scalars, lists or maps (three delimiter levels).
+
+    ``layout`` gives, per field in order, ``(name, kind, type)`` where kind is
+    ``value``, ``array`` (items typed as ``type``) or ``map`` (string keys,
+    values typed as ``type``).  Empty list or map text gives an empty one.
+    """
+    fields = split_fields(F.col("value"), field_sep)
+    columns = []
+    for i, (name, kind, type_name) in enumerate(layout):
+        text = F.get(fields, i)
+        if kind == "array":
+            columns.append(as_array(text, item_sep, type_name).alias(name))
+        elif kind == "map":
+            columns.append(as_map(text, item_sep, key_sep, type_name).alias(name))
+        else:
+            columns.append(text.try_cast(type_name).alias(name))
+    return spark.read.text(path).select(*columns)
