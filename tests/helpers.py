@@ -45,12 +45,15 @@ def _norm(value, digits: int):
         return text[:10] if text.endswith("00:00:00") else text
     if isinstance(value, dt.date):
         return str(value)
-    if hasattr(value, "item"):
-        return _norm(value.item(), digits)
+    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+        listed = value.tolist()
+        return tuple(_norm(v, digits) for v in listed) if isinstance(listed, list) else _norm(listed, digits)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
+        return tuple(_norm(v, digits) for v in value.values())
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v, digits) for v in value)
     return value
 
 

@@ -1,10 +1,10 @@
 """DuckDB statements that state what the movie jobs return."""
 
-_PAIRS = """(SELECT DISTINCT movie_id, title, unnest(list_distinct(list_filter(string_split(genres, '|'), g -> g <> ''))) AS genre
+_PAIRS = """(SELECT DISTINCT movie_id, title, unnest(list_distinct(list_filter(string_split(genres, '|'), lambda g: g <> ''))) AS genre
   FROM (SELECT DISTINCT movie_id, title, genres FROM movies WHERE genres IS NOT NULL))"""
 
 EXPLODE_GENRES_SQL = """
-SELECT movie_id, title, unnest(list_distinct(list_filter(string_split(genres, '|'), g -> g <> ''))) AS genre
+SELECT movie_id, title, unnest(list_distinct(list_filter(string_split(genres, '|'), lambda g: g <> ''))) AS genre
 FROM (SELECT DISTINCT movie_id, title, genres FROM movies WHERE genres IS NOT NULL)"""
 
 AVG_RATING_BY_GENRE_SQL = f"""
@@ -28,7 +28,7 @@ EXAMPLE_AVG_SQL = """
 SELECT movie_id, avg(rating) AS avg FROM movie_ratings WHERE movie_id IS NOT NULL GROUP BY movie_id"""
 
 IS_ACCEPTED_SQL = """
-SELECT user_id, CASE WHEN list_contains(list_transform(bands, x -> x IS NULL), true) THEN NULL
+SELECT user_id, CASE WHEN list_contains(list_transform(bands, lambda x: x IS NULL), true) THEN NULL
                      WHEN len(bands) = 0 THEN true
                      ELSE list_min(bands) >= 1.0 AND list_avg(bands) >= 3.0 END AS accepted
 FROM (SELECT user_id, list(rating) AS bands FROM movie_ratings GROUP BY user_id)"""

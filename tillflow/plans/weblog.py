@@ -76,13 +76,19 @@ def hits_by_status(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_clients(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client addresses per day."""
+def approx_daily_unique_clients(lines: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimate of distinct client addresses per day from mergeable HLL sketches.
+
+    DataSketches HLL keeps exact coupon lists while a day has few clients
+    and switches to ``2**lg_config_k`` registers (about 1.6% standard error
+    at 12) beyond that.  Sketches merge map-side, so a busy day or a client
+    sending a large share of requests costs one small sketch per task.
+    """
     return (
         lines.select(log_day(F.col("line")).alias("day"), client_address(F.col("line")).alias("client"))
         .filter(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.approx_count_distinct("client", rsd).cast("double").alias("clients"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_config_k)).cast("double").alias("clients"))
     )
 
 
