@@ -13,6 +13,7 @@ def cancel_voids(
     keys: Sequence[str],
     order: Sequence[str],
     flag: str = "add_remove_flag",
+    copies_of: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the additions (flag 1) that no removal (flag -1) cancels.
 
@@ -21,11 +22,24 @@ def cancel_voids(
     the removal.  So with ``r`` removals the first ``r`` additions go.
     Removals, surplus removals and any other flag value never appear.
 
-    One window over the group does both counts, so the operator needs a
-    single clustering on ``keys`` (none at all if the input is already
-    partitioned on a subset of them).
+    ``copies_of`` names columns that identify a row: rows equal on all of
+    them are copies and count once.  ``order`` must end with those columns,
+    so copies sit next to each other and are dropped by comparing each row
+    with the previous one, inside the same window.
+
+    The operator needs a single clustering on ``keys`` (none at all if the
+    input is already partitioned on a subset of them) and a single sort.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
+    if copies_of:
+        same = F.lit(True)
+        for c in copies_of:
+            same = same & F.lag(F.col(c)).over(window).eqNullSafe(F.col(c))
+        items = (
+            items.withColumn("_copy", F.coalesce(same, F.lit(False)))
+            .filter(~F.col("_copy"))
+            .drop("_copy")
+        )
     removals = F.count_if(F.col(flag) == -1).over(
         window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )

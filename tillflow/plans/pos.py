@@ -99,73 +99,70 @@ def _f(i: int) -> Column:
     return field(F.col("_fields"), i)
 
 
-def _item_values() -> dict[str, Column]:
-    return {
-        "trans_seq": strict_int(_f(1)),
-        "trans_code": _f(2),
-        "scan_seq": strict_int(_f(3)),
-        "product_code": _f(4),
-        "amount": strict_double(_f(5)),
-        "discount": strict_double(_f(6)),
-        "add_remove_flag": strict_int(_f(7)),
-        "store_num": _f(8),
-        "emp_num": strict_int(_f(9)),
-        "lane": strict_int(_f(10)),
-        "ts": _f(11),
-    }
-
-
-def _short_record_values(code_name: str, emp_name: str) -> dict[str, Column]:
-    return {
-        "trans_seq": strict_int(_f(1)),
-        "trans_code": _f(2),
-        code_name: _f(3),
-        "store_num": _f(4),
-        emp_name: strict_int(_f(5)),
-        "lane": strict_int(_f(6)),
-        "ts": _f(7),
-    }
+def _typed_candidates() -> Column:
+    """Every typed field any record layout needs, parsed once per line."""
+    return F.struct(
+        _f(2).alias("_tag"),
+        F.size("_fields").alias("_n_fields"),
+        *[strict_int(_f(i)).alias(f"_i{i}") for i in (1, 3, 5, 6, 7, 8, 9, 10)],
+        *[strict_double(_f(i)).alias(f"_d{i}") for i in (4, 5, 6)],
+        *[minute_timestamp(_f(i)).isNotNull().alias(f"_t{i}") for i in (7, 9, 11)],
+    )
 
 
-def _all_present(values: dict[str, Column], names: list[str]) -> Column:
+def _present(*names: str) -> Column:
     cond = F.lit(True)
     for name in names:
-        cond = cond & values[name].isNotNull()
+        cond = cond & F.col(name).isNotNull()
     return cond
 
 
 def _item_reason() -> Column:
-    v = _item_values()
     n = F.col("_n_fields")
     return (
         F.when(n != 11, F.lit("item record needs exactly 11 fields"))
-        .when(
-            ~_all_present(v, ["trans_seq", "scan_seq", "add_remove_flag", "emp_num", "lane"]),
-            F.lit("item integer field unreadable"),
-        )
-        .when(~_all_present(v, ["amount", "discount"]), F.lit("item amount or discount unreadable"))
-        .when(minute_timestamp(v["ts"]).isNull(), F.lit("item timestamp unreadable"))
+        .when(~_present("_i1", "_i3", "_i7", "_i9", "_i10"), F.lit("item integer field unreadable"))
+        .when(~_present("_d5", "_d6"), F.lit("item amount or discount unreadable"))
+        .when(~F.col("_t11"), F.lit("item timestamp unreadable"))
     )
 
 
 def _short_record_reason(kind: str) -> Column:
-    v = _short_record_values("_code", "_emp")
     n = F.col("_n_fields")
     return (
         F.when(n < 7, F.lit(f"{kind} record needs at least 7 fields"))
-        .when(~_all_present(v, ["trans_seq", "_emp", "lane"]), F.lit(f"{kind} integer field unreadable"))
-        .when(minute_timestamp(v["ts"]).isNull(), F.lit(f"{kind} timestamp unreadable"))
+        .when(~_present("_i1", "_i5", "_i6"), F.lit(f"{kind} integer field unreadable"))
+        .when(~F.col("_t7"), F.lit(f"{kind} timestamp unreadable"))
     )
 
 
-def classify_lines(log: DataFrame) -> DataFrame:
-    """Split every line and attach ``_tag``, ``_fields``, ``_n_fields`` and ``reason``.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    A large log arrives as many files and row groups and is left as it is;
+    a small or single-file input would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def classify_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
+    """Split and type every line once; attach ``_tag``, typed candidates and ``reason``.
 
     ``reason`` is NULL for lines that are readable (or carry a tag the jobs
-    ignore) and a short text for lines to quarantine.  Narrow: no shuffle.
+    ignore) and a short text for lines to quarantine.  With ``tags``, only
+    lines whose second field is one of them are parsed (a cheap text test
+    on the raw line, pushed to the scan side).
+
+    The typed candidates are produced by a one-row generator: filters on
+    them (``reason IS NULL``) cannot be pushed beneath it, so Catalyst never
+    copies the parse into each predicate.  Narrow: no shuffle.
     """
-    split = log.select(*LINE_KEY).withColumn("_fields", F.split(F.col("line"), ",", -1))
-    split = split.withColumn("_n_fields", F.size("_fields")).withColumn("_tag", _f(2))
+    raw = log.select(*LINE_KEY)
+    if tags is not None:
+        raw = raw.filter(F.split_part(F.col("line"), F.lit(","), F.lit(2)).isin(tags))
+    split = spread_input(raw).withColumn("_fields", F.split(F.col("line"), ",", -1))
+    typed = split.select(*LINE_KEY, "_fields", F.inline(F.array(_typed_candidates())))
     tag = F.col("_tag")
     reason = (
         F.when(tag.isNull() | ~tag.isin(KNOWN_TAGS), F.lit("unknown record tag"))
@@ -173,24 +170,52 @@ def classify_lines(log: DataFrame) -> DataFrame:
         .when(tag == "PP", _short_record_reason("promotion"))
         .when(tag == "LL", _short_record_reason("loyalty"))
     )
-    return split.withColumn("reason", reason)
+    return typed.withColumn("reason", reason)
 
 
 def _readable(classified: DataFrame, tag: str) -> DataFrame:
     return classified.filter((F.col("_tag") == tag) & F.col("reason").isNull())
 
 
+def _item_values() -> dict[str, Column]:
+    return {
+        "trans_seq": F.col("_i1"),
+        "trans_code": F.col("_tag"),
+        "scan_seq": F.col("_i3"),
+        "product_code": _f(4),
+        "amount": F.col("_d5"),
+        "discount": F.col("_d6"),
+        "add_remove_flag": F.col("_i7"),
+        "store_num": _f(8),
+        "emp_num": F.col("_i9"),
+        "lane": F.col("_i10"),
+        "ts": _f(11),
+    }
+
+
+def _short_record_values(code_name: str, emp_name: str) -> dict[str, Column]:
+    return {
+        "trans_seq": F.col("_i1"),
+        "trans_code": F.col("_tag"),
+        code_name: _f(3),
+        "store_num": _f(4),
+        emp_name: F.col("_i5"),
+        "lane": F.col("_i6"),
+        "ts": _f(7),
+    }
+
+
 def item_lines(log: DataFrame) -> DataFrame:
     """Typed TT records, one row per input row (copies not yet removed)."""
     values = _item_values()
-    return _readable(classify_lines(log), "TT").select(
+    return _readable(classify_lines(log, ["TT"]), "TT").select(
         *LINE_KEY, *[col.alias(name) for name, col in values.items()]
     )
 
 
 def _short_lines(log: DataFrame, tag: str, code_name: str, emp_name: str) -> DataFrame:
     values = _short_record_values(code_name, emp_name)
-    return _readable(classify_lines(log), tag).select(
+    return _readable(classify_lines(log, [tag]), tag).select(
         *LINE_KEY, *[col.alias(name) for name, col in values.items()]
     )
 
@@ -243,31 +268,29 @@ def billing_records(log: DataFrame) -> DataFrame:
     total.  Money is ``decimal(12,2)`` rounded half up.  Other BB lines are
     left out (billing lines are informational and never quarantined).
     """
-    split = classify_lines(log).filter(F.col("_tag") == "BB")
+    split = classify_lines(log, ["BB"])
     method = _f(3)
     cash = method == "CASH"
     card = method == "CARD"
-    n4, n5 = strict_double(_f(4)), strict_double(_f(5))
+    n4, n5 = F.col("_d4"), F.col("_d5")
     ok = (
         (F.col("_n_fields") >= 9)
         & (cash | card)
-        & strict_int(_f(1)).isNotNull()
-        & strict_int(_f(7)).isNotNull()
-        & strict_int(_f(8)).isNotNull()
-        & minute_timestamp(_f(9)).isNotNull()
+        & _present("_i1", "_i7", "_i8")
+        & F.col("_t9")
         & F.when(cash, n4.isNotNull() & n5.isNotNull()).otherwise(n5.isNotNull())
     )
     money = "decimal(12,2)"
     typed = split.filter(ok).select(
         *LINE_KEY,
-        strict_int(_f(1)).alias("trans_seq"),
+        F.col("_i1").alias("trans_seq"),
         method.alias("method"),
-        F.when(cash, n4).otherwise(n5).cast(money).alias("total"),
-        F.when(cash, n5.cast(money)).alias("change"),
+        F.when(cash, n4).otherwise(n5).try_cast(money).alias("total"),
+        F.when(cash, n5.try_cast(money)).alias("change"),
         F.when(card, _f(4)).alias("masked_card"),
         _f(6).alias("store_num"),
-        strict_int(_f(7)).alias("emp_num"),
-        strict_int(_f(8)).alias("lane"),
+        F.col("_i7").alias("emp_num"),
+        F.col("_i8").alias("lane"),
         _f(9).alias("ts"),
     )
     return _distinct_lines(typed)
@@ -305,13 +328,20 @@ def distinct_items_by_transaction(log: DataFrame) -> DataFrame:
     return dedupe_within(_with_tx_date(item_lines(log)), TX_KEY, LINE_KEY).drop("line")
 
 
+VOID_ORDER = ["scan_seq", "source_file", "line_no", "line"]
+
+
 def surviving_items(log: DataFrame) -> DataFrame:
-    """Additions left after void cancellation, per transaction and product code."""
+    """Additions left after void cancellation, per transaction and product code.
+
+    Copies of a line are dropped inside the same window (one shuffle, one sort).
+    """
     return cancel_voids(
-        distinct_items_by_transaction(log),
+        _with_tx_date(item_lines(log)),
         keys=[*TX_KEY, "product_code"],
-        order=["scan_seq", "source_file", "line_no"],
-    )
+        order=VOID_ORDER,
+        copies_of=LINE_KEY,
+    ).drop("line")
 
 
 CANCEL_VOIDS_COLUMNS = [
@@ -339,13 +369,13 @@ def transaction_ids(log: DataFrame, store: DataFrame) -> DataFrame:
 
     One row per transaction and matching store row; ids that do not fit are NULL.
     """
-    cls = classify_lines(log).filter(F.col("_tag").isin("TT", "PP", "LL") & F.col("reason").isNull())
+    cls = classify_lines(log, ["TT", "PP", "LL"]).filter(F.col("reason").isNull())
     is_item = F.col("_tag") == "TT"
     tx = cls.select(
         F.substring(F.when(is_item, _f(11)).otherwise(_f(7)), 1, 10).alias("tx_date"),
         F.when(is_item, _f(8)).otherwise(_f(4)).alias("store_num"),
-        strict_int(F.when(is_item, _f(10)).otherwise(_f(6))).alias("lane"),
-        strict_int(_f(1)).alias("trans_seq"),
+        F.when(is_item, F.col("_i10")).otherwise(F.col("_i6")).alias("lane"),
+        F.col("_i1").alias("trans_seq"),
     ).distinct()
     return tx.join(_store_keys(store), "store_num").select(
         *TX_KEY,
@@ -356,9 +386,9 @@ def transaction_ids(log: DataFrame, store: DataFrame) -> DataFrame:
 
 def store_lane_ids(log: DataFrame, store: DataFrame) -> DataFrame:
     """Seven-character store-lane code for every store and lane seen on TT lines."""
-    split = classify_lines(log).filter((F.col("_tag") == "TT") & (F.col("_n_fields") == 11))
+    split = classify_lines(log, ["TT"]).filter((F.col("_tag") == "TT") & (F.col("_n_fields") == 11))
     pairs = (
-        split.select(_f(8).alias("store_num"), strict_int(_f(10)).alias("lane"))
+        split.select(_f(8).alias("store_num"), F.col("_i10").alias("lane"))
         .filter(F.col("lane") >= 0)
         .distinct()
     )
@@ -410,10 +440,9 @@ def sales_fact(
     ``loyalty_member_num``: each match adds a row, no match leaves NULL.
     """
     stores = _store_keys(store)
-    items = _keyed_by_tx_id(item_lines(log), stores)
-    items = dedupe_within(items, ["tx_id"], [*LINE_KEY, "tx_id"])
+    items = _keyed_by_tx_id(item_lines(log), stores).repartition("tx_id")
     survivors = cancel_voids(
-        items, keys=["tx_id", "product_code"], order=["scan_seq", "source_file", "line_no"]
+        items, keys=["tx_id", "product_code"], order=VOID_ORDER, copies_of=LINE_KEY
     )
     products = broadcast_if_small(product.select("product_id", "product_code"))
     fact = survivors.join(products, "product_code").select(
@@ -495,11 +524,11 @@ def replace_fact_dates(spark: SparkSession, fact: DataFrame, path: str, dates: l
 
 
 def _cents(c: Column) -> Column:
-    return c.cast("decimal(18,2)")
+    return c.try_cast("decimal(18,2)")
 
 
 def _money_sum(c: Column) -> Column:
-    return F.sum(_cents(c)).cast("decimal(18,2)")
+    return F.try_sum(_cents(c)).try_cast("decimal(18,2)")
 
 
 def store_daily_sales(fact: DataFrame) -> DataFrame:
@@ -512,7 +541,7 @@ def store_daily_sales(fact: DataFrame) -> DataFrame:
             _money_sum(F.col("qty")).alias("gross"),
             _money_sum(F.col("discount_amt")).alias("discount"),
         )
-        .withColumn("net", (F.col("gross") - F.col("discount")).cast("decimal(18,2)"))
+        .withColumn("net", (F.col("gross") - F.col("discount")).try_cast("decimal(18,2)"))
     )
 
 
@@ -541,7 +570,7 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     items = _with_tx_date(item_lines(log))
     file_day = F.try_to_date(F.split_part(F.col("source_file"), F.lit("/"), F.lit(2)), "yyyyMMdd")
     late = items.withColumn("_file_day", file_day).filter(
-        F.col("_file_day") > F.to_date(F.col("tx_date"))
+        F.col("_file_day") > F.try_to_date(F.col("tx_date"), "yyyy-MM-dd")
     )
     return (
         late.dropDuplicates(LINE_KEY)
@@ -551,7 +580,7 @@ def late_arrivals(log: DataFrame) -> DataFrame:
             "store_num",
             "tx_date",
             "file_date",
-            F.datediff(F.col("_file_day"), F.to_date(F.col("tx_date"))).alias("days_late"),
+            F.datediff(F.col("_file_day"), F.try_to_date(F.col("tx_date"), "yyyy-MM-dd")).alias("days_late"),
             "lines",
         )
     )
@@ -622,9 +651,9 @@ def last_week_sales(log: DataFrame, product: DataFrame) -> DataFrame:
     The window ends at the latest transaction day among the surviving items.
     """
     survivors = surviving_items(log)
-    latest = survivors.select(F.max(F.to_date("tx_date"))).scalar()
+    latest = survivors.select(F.max(F.try_to_date(F.col("tx_date"), "yyyy-MM-dd"))).scalar()
     start = F.date_sub(latest, 6)
-    week = survivors.filter(F.to_date("tx_date").between(start, latest))
+    week = survivors.filter(F.try_to_date(F.col("tx_date"), "yyyy-MM-dd").between(start, latest))
     totals = week.groupBy("product_code").agg(
         _money_sum(F.col("amount")).alias("sales"),
         _money_sum(F.col("discount")).alias("discount"),
