@@ -531,15 +531,31 @@ def _money_sum(c: Column) -> Column:
     return F.try_sum(_cents(c)).try_cast("decimal(18,2)")
 
 
+def _per_transaction(fact: DataFrame, keys: list[str], money: dict[str, Column]) -> DataFrame:
+    """Fact rows summed per transaction (and ``keys``): row count and cent-rounded sums.
+
+    The fact comes hash-partitioned by ``tx_id``, so this step needs no
+    exchange; the report then shuffles one row per transaction instead of
+    one per fact row, and counts distinct transactions as plain rows.
+    """
+    return fact.groupBy("tx_id", *keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.try_sum(_cents(col)).alias(name) for name, col in money.items()],
+    )
+
+
 def store_daily_sales(fact: DataFrame) -> DataFrame:
     """Per store and day: fact rows, distinct transactions, gross, discount, net."""
+    per_tx = _per_transaction(
+        fact, ["store_id", "tx_date"], {"_gross": F.col("qty"), "_discount": F.col("discount_amt")}
+    )
     return (
-        fact.groupBy("store_id", "tx_date")
+        per_tx.groupBy("store_id", "tx_date")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("tx_id").alias("transactions"),
-            _money_sum(F.col("qty")).alias("gross"),
-            _money_sum(F.col("discount_amt")).alias("discount"),
+            F.sum("_rows").alias("lines"),
+            F.count(F.lit(1)).alias("transactions"),
+            F.try_sum("_gross").try_cast("decimal(18,2)").alias("gross"),
+            F.try_sum("_discount").try_cast("decimal(18,2)").alias("discount"),
         )
         .withColumn("net", (F.col("gross") - F.col("discount")).try_cast("decimal(18,2)"))
     )
@@ -547,16 +563,16 @@ def store_daily_sales(fact: DataFrame) -> DataFrame:
 
 def loyalty_member_sales(fact: DataFrame) -> DataFrame:
     """Per loyalty member: transactions, fact rows, gross after discount, first and last day."""
-    return (
-        fact.filter(F.col("loyalty_member_num").isNotNull())
-        .groupBy("loyalty_member_num")
-        .agg(
-            F.countDistinct("tx_id").alias("transactions"),
-            F.count(F.lit(1)).alias("lines"),
-            _money_sum(F.col("qty") - F.col("discount_amt")).alias("gross"),
-            F.min("tx_date").alias("first_date"),
-            F.max("tx_date").alias("last_date"),
-        )
+    members = fact.filter(F.col("loyalty_member_num").isNotNull())
+    per_tx = _per_transaction(
+        members, ["loyalty_member_num", "tx_date"], {"_gross": F.col("qty") - F.col("discount_amt")}
+    )
+    return per_tx.groupBy("loyalty_member_num").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("_rows").alias("lines"),
+        F.try_sum("_gross").try_cast("decimal(18,2)").alias("gross"),
+        F.min("tx_date").alias("first_date"),
+        F.max("tx_date").alias("last_date"),
     )
 
 
