@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_bag, duckdb_rows
-from tillflow.plans import ml, movies, retail, weblog, words
+from tillflow.plans import formats, ml, movies, retail, weblog, words
 from tillflow.plans.sql import movies as movies_sql
 from tillflow.plans.sql import retail as retail_sql
 from tillflow.plans.sql import weblog as weblog_sql
@@ -31,6 +31,7 @@ CASES = [
     (retail.run_orders_by_date_partitions, retail_sql.ORDERS_BY_DATE_PARTITIONS_SQL),
     (retail.run_drop_order_partition, retail_sql.DROP_ORDER_PARTITION_SQL),
     (retail.run_truncate_orders, retail_sql.TRUNCATE_ORDERS_SQL),
+    (formats.run_compare_formats, retail_sql.COMPARE_FORMATS_SQL),
     (ml.run_labeled_features, retail_sql.LABELED_FEATURES_SQL),
     (ml.run_fit_sales_on_quantity, retail_sql.FIT_SALES_ON_QUANTITY_SQL),
     (ml.run_fit_sales_on_quantity_with_intercept, retail_sql.FIT_SALES_ON_QUANTITY_WITH_INTERCEPT_SQL),

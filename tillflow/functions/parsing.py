@@ -71,3 +71,8 @@ def zero_pad(value: Column, width: int) -> Column:
 def remove_text(text: Column, needle: str) -> Column:
     """Delete every occurrence of ``needle``."""
     return F.replace(text, F.lit(needle), F.lit(""))
+
+
+def date_key(ts: Column | None = None) -> Column:
+    """``yyyyMMdd`` of a timestamp or date, or of today when none is given."""
+    return F.date_format(ts if ts is not None else F.current_date(), "yyyyMMdd")

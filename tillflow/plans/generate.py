@@ -40,3 +40,28 @@ def run_generate_transactions(
     spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 42, ts: str = "2024-01-01 00:00:00"
 ) -> DataFrame:
     return generate_transactions(read_table(spark, tables_dir, "pos_product"), n, seed, ts)
+
+
+def generate_wide_table(spark: SparkSession, n: int, pairs: int = 35, seed: int = 7) -> DataFrame:
+    """Rows 1..n: ``id`` plus ``pairs`` columns ``d<i>`` (decimal 0.93-5.73) and ``s<i>``
+    (six capitals or digits), each drawn from the id and the seed."""
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    cols = [F.col("id").cast("int").alias("id")]
+    for i in range(1, pairs + 1):
+        cents = _draw(seed, 2 * i, F.lit(481)) + 93
+        cols.append((cents / 100).cast("decimal(10,2)").alias(f"d{i}"))
+        chars = [
+            F.substring(F.lit(alphabet), (_draw(seed, 1000 * i + k, F.lit(len(alphabet))) + 1).cast("int"), 1)
+            for k in range(6)
+        ]
+        cols.append(F.concat(*chars).alias(f"s{i}"))
+    return spark.range(1, n + 1).select(*cols)
+
+
+def generate_regression_data(spark: SparkSession, n: int, seed: int = 11) -> DataFrame:
+    """Rows of ``label`` 1-1000 and ``x`` = label div 2 plus 1-40, drawn from id and seed."""
+    label = _draw(seed, 1, F.lit(1000)) + 1
+    return spark.range(1, n + 1).select(
+        label.cast("double").alias("label"),
+        (F.floor(label / 2) + _draw(seed, 2, F.lit(40)) + 1).cast("double").alias("x"),
+    )

@@ -52,7 +52,7 @@ from tillflow.functions.parsing import (
 from tillflow.operators.dedupe import dedupe_within
 from tillflow.operators.ids import dense_ids_in_order
 from tillflow.operators.voids import cancel_voids, net_amounts
-from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir
+from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir, spread_input
 from tillflow.sources.tables import read_table
 
 # Record tags a till writes; any other text in field 2 makes the line unreadable.
@@ -136,16 +136,6 @@ def _short_record_reason(kind: str) -> Column:
     )
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores.
-
-    A large log arrives as many files and row groups and is left as it is;
-    a small or single-file input would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def classify_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
     """Split and type every line once; attach ``_tag``, typed candidates and ``reason``.
 

@@ -90,3 +90,15 @@ WITH fit AS (SELECT sum(quantity * sales) / sum(quantity * quantity) AS c FROM r
              WHERE sales IS NOT NULL AND quantity IS NOT NULL)
 SELECT sales AS label, (SELECT c FROM fit) * quantity AS prediction FROM retail_orders
 WHERE sales IS NOT NULL AND quantity IS NOT NULL"""
+
+_SELF_JOIN_MEAN = """SELECT avg(t1.sales) AS mean, count(*) AS pairs
+FROM retail_orders t1 JOIN retail_orders t2 ON t1.city = t2.city AND t1.sub_category = t2.sub_category
+WHERE t1.quantity < 3"""
+
+COMPARE_FORMATS_SQL = f"""
+WITH r AS ({_SELF_JOIN_MEAN})
+SELECT 'text' AS left_format, 'text' AS right_format, mean, pairs FROM r
+UNION ALL SELECT 'parquet_none', 'parquet_none', mean, pairs FROM r
+UNION ALL SELECT 'parquet_snappy', 'parquet_snappy', mean, pairs FROM r
+UNION ALL SELECT 'parquet_gzip', 'parquet_gzip', mean, pairs FROM r
+UNION ALL SELECT 'text', 'parquet_snappy', mean, pairs FROM r"""

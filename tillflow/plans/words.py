@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.session import spread_input
 from tillflow.sources.tables import read_table
 
 
@@ -23,7 +24,8 @@ def words(text: Column) -> Column:
 
 def word_count(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return (
-        docs.select(F.explode(words(F.col(text_col))).alias("word"))
+        spread_input(docs.select(text_col))
+        .select(F.explode(words(F.col(text_col))).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )

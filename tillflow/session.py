@@ -71,6 +71,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    A large input arrives as many files and row groups and is left as it is
+    (no extra shuffle); a small or single-file input would otherwise be
+    parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Set session SQL options for the duration of a block and restore them after.
