@@ -22,12 +22,15 @@ A transaction is ``(date of ts, store_num, lane, trans_seq)``; its 19-digit
 ``tx_id`` is built from the date, the store's ``store_id``, the lane and the
 sequence.
 
-Physical plan of the fact (one shuffle of the item lines):
-
-1. scan + split + type: narrow, whole-stage generated;
-2. store lookup by broadcast (size checked) -> ``tx_id``;
-3. hash-partition items on ``tx_id``; dedupe and void cancellation (window on
-   ``tx_id, product_code``) run inside that partitioning;
+Physical plan of the fact:
+
+1. scan with a tag pre-filter; copies removed by a hash aggregate on the raw
+   columns (map-side partial step, so even a huge group of copies collapses
+   before the shuffle);
+2. split + type once per line (whole-stage generated), store lookup by
+   broadcast (size checked) -> ``tx_id``;
+3. hash-partition items on ``tx_id``; void cancellation (one window on
+   ``tx_id, product_code``) runs inside that partitioning;
 4. product lookup by broadcast; promotion and loyalty lines, shuffled on
    ``tx_id`` only (they are a few percent of the log), join without moving
    the items again;
@@ -49,10 +52,9 @@ from tillflow.functions.parsing import (
     strict_int,
     two_layout_date,
 )
-from tillflow.operators.dedupe import dedupe_within
 from tillflow.operators.ids import dense_ids_in_order
 from tillflow.operators.voids import cancel_voids, net_amounts
-from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir, spread_input
+from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir
 from tillflow.sources.tables import read_table
 
 # Record tags a till writes; any other text in field 2 makes the line unreadable.
@@ -136,22 +138,32 @@ def _short_record_reason(kind: str) -> Column:
     )
 
 
+def distinct_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
+    """Log rows identical in all three columns, once; optionally only lines of ``tags``.
+
+    A hash aggregate on the three raw columns: copies collapse map-side
+    before the shuffle (however many copies a line has), and the shuffle
+    spreads the following parse over all tasks.  The tag test is a cheap
+    text test on the raw line, applied before the shuffle.
+    """
+    raw = log.select(*LINE_KEY)
+    if tags is not None:
+        raw = raw.filter(F.split_part(F.col("line"), F.lit(","), F.lit(2)).isin(tags))
+    return raw.dropDuplicates()
+
+
 def classify_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
-    """Split and type every line once; attach ``_tag``, typed candidates and ``reason``.
+    """Distinct lines, split and typed once, with ``_tag``, typed candidates and ``reason``.
 
     ``reason`` is NULL for lines that are readable (or carry a tag the jobs
     ignore) and a short text for lines to quarantine.  With ``tags``, only
-    lines whose second field is one of them are parsed (a cheap text test
-    on the raw line, pushed to the scan side).
+    lines whose second field is one of them are parsed.
 
     The typed candidates are produced by a one-row generator: filters on
     them (``reason IS NULL``) cannot be pushed beneath it, so Catalyst never
-    copies the parse into each predicate.  Narrow: no shuffle.
+    copies the parse into each predicate.
     """
-    raw = log.select(*LINE_KEY)
-    if tags is not None:
-        raw = raw.filter(F.split_part(F.col("line"), F.lit(","), F.lit(2)).isin(tags))
-    split = spread_input(raw).withColumn("_fields", F.split(F.col("line"), ",", -1))
+    split = distinct_lines(log, tags).withColumn("_fields", F.split(F.col("line"), ",", -1))
     typed = split.select(*LINE_KEY, "_fields", F.inline(F.array(_typed_candidates())))
     tag = F.col("_tag")
     reason = (
@@ -196,7 +208,7 @@ def _short_record_values(code_name: str, emp_name: str) -> dict[str, Column]:
 
 
 def item_lines(log: DataFrame) -> DataFrame:
-    """Typed TT records, one row per input row (copies not yet removed)."""
+    """Typed TT records, one row per distinct log row."""
     values = _item_values()
     return _readable(classify_lines(log, ["TT"]), "TT").select(
         *LINE_KEY, *[col.alias(name) for name, col in values.items()]
@@ -221,7 +233,7 @@ def loyalty_lines(log: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(LINE_KEY).drop("line")
+    return df.drop("line")
 
 
 ITEM_RECORD_COLUMNS = [
@@ -292,12 +304,7 @@ def rejected_lines(log: DataFrame) -> DataFrame:
     Unknown tags (empty lines included) and TT/PP/LL lines breaking their
     record rule.  BB, CC, PS and PO lines are never rejected.
     """
-    return (
-        classify_lines(log)
-        .filter(F.col("reason").isNotNull())
-        .select(*REJECT_COLUMNS)
-        .dropDuplicates(LINE_KEY)
-    )
+    return classify_lines(log).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -310,28 +317,20 @@ def _with_tx_date(df: DataFrame) -> DataFrame:
 
 
 def distinct_items_by_transaction(log: DataFrame) -> DataFrame:
-    """Readable TT lines with ``tx_date``, copies removed, clustered by transaction.
-
-    The dedupe runs inside the transaction clustering, so operators that
-    group by transaction (and product) downstream add no shuffle.
-    """
-    return dedupe_within(_with_tx_date(item_lines(log)), TX_KEY, LINE_KEY).drop("line")
+    """Readable TT lines (copies removed) with ``tx_date``."""
+    return _with_tx_date(item_lines(log)).drop("line")
 
 
-VOID_ORDER = ["scan_seq", "source_file", "line_no", "line"]
+VOID_ORDER = ["scan_seq", "source_file", "line_no"]
 
 
 def surviving_items(log: DataFrame) -> DataFrame:
-    """Additions left after void cancellation, per transaction and product code.
-
-    Copies of a line are dropped inside the same window (one shuffle, one sort).
-    """
+    """Additions left after void cancellation, per transaction and product code."""
     return cancel_voids(
-        _with_tx_date(item_lines(log)),
+        distinct_items_by_transaction(log),
         keys=[*TX_KEY, "product_code"],
         order=VOID_ORDER,
-        copies_of=LINE_KEY,
-    ).drop("line")
+    )
 
 
 CANCEL_VOIDS_COLUMNS = [
@@ -407,10 +406,9 @@ def _keyed_by_tx_id(lines: DataFrame, stores: DataFrame) -> DataFrame:
 def _attachments(
     lines: DataFrame, stores: DataFrame, code: str, dim: DataFrame, dim_code: str, dim_id: str
 ) -> DataFrame:
-    keyed = _keyed_by_tx_id(lines, stores)
-    distinct = dedupe_within(keyed, ["tx_id"], [*LINE_KEY, "tx_id"])
+    keyed = _keyed_by_tx_id(lines, stores).repartition("tx_id")
     lookup = broadcast_if_small(dim.select(F.col(dim_code).alias(code), dim_id))
-    return distinct.join(lookup, code).select("tx_id", dim_id)
+    return keyed.join(lookup, code).select("tx_id", dim_id)
 
 
 def sales_fact(
@@ -431,9 +429,7 @@ def sales_fact(
     """
     stores = _store_keys(store)
     items = _keyed_by_tx_id(item_lines(log), stores).repartition("tx_id")
-    survivors = cancel_voids(
-        items, keys=["tx_id", "product_code"], order=VOID_ORDER, copies_of=LINE_KEY
-    )
+    survivors = cancel_voids(items, keys=["tx_id", "product_code"], order=VOID_ORDER)
     products = broadcast_if_small(product.select("product_id", "product_code"))
     fact = survivors.join(products, "product_code").select(
         "tx_id",
@@ -570,8 +566,6 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     """Item lines that arrived in a file dated after their transaction date.
 
     The file date is the second ``/``-separated part of ``source_file``.
-    Late lines are a small share of the log, so they are filtered before the
-    dedupe and the count.
     """
     items = _with_tx_date(item_lines(log))
     file_day = F.try_to_date(F.split_part(F.col("source_file"), F.lit("/"), F.lit(2)), "yyyyMMdd")
@@ -579,8 +573,7 @@ def late_arrivals(log: DataFrame) -> DataFrame:
         F.col("_file_day") > F.try_to_date(F.col("tx_date"), "yyyy-MM-dd")
     )
     return (
-        late.dropDuplicates(LINE_KEY)
-        .groupBy("store_num", "tx_date", F.date_format("_file_day", "yyyy-MM-dd").alias("file_date"))
+        late.groupBy("store_num", "tx_date", F.date_format("_file_day", "yyyy-MM-dd").alias("file_date"))
         .agg(F.count(F.lit(1)).alias("lines"), F.first("_file_day").alias("_file_day"))
         .select(
             "store_num",
