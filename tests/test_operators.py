@@ -131,3 +131,16 @@ def test_partition_upkeep(spark, tmp_path):
     tb.truncate_table(spark, name)
     out = spark.table(name)
     assert out.count() == 0 and out.columns == ["id", "day"]
+
+
+def test_number_duplicates_numbers_copies_consecutively(spark):
+    from tillflow.operators.dedupe import number_duplicates
+
+    rows = [(1, 10, 3.0, 5)] * 7 + [(1, 10, 2.0, 9), (1, 10, None, 1), (2, None, 1.0, 1), (2, None, 1.0, 1)]
+    df = spark.createDataFrame(rows, "u int, m int, r double, t int")
+    got = number_duplicates(df, ["u", "m"], [F.col("t").asc_nulls_first(), F.col("r").asc_nulls_first()], chunk=3)
+    numbered = Counter((r.u, r.m, r.t, r.dup_no) for r in got.collect())
+    expected = Counter(
+        [(1, 10, 1, 1)] + [(1, 10, 5, k) for k in range(2, 9)] + [(1, 10, 9, 9), (2, None, 1, 1), (2, None, 1, 2)]
+    )
+    assert numbered == expected
