@@ -16,7 +16,7 @@ from tillflow.plans import retail
 
 
 def _brute_force_voids(rows):
-    """Reference definition: number additions and removals per key; the k-th removal kills the k-th addition."""
+    """Brute-force definition: number additions and removals per key; the k-th removal kills the k-th addition."""
     by_key = {}
     for r in rows:
         by_key.setdefault(r[0], []).append(r)
