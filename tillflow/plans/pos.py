@@ -54,7 +54,7 @@ from tillflow.functions.parsing import (
 )
 from tillflow.operators.ids import dense_ids_in_order
 from tillflow.operators.voids import cancel_voids, net_amounts
-from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir
+from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir, spread_input
 from tillflow.sources.tables import read_table
 
 # Record tags a till writes; any other text in field 2 makes the line unreadable.
@@ -152,7 +152,7 @@ def distinct_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
     return raw.dropDuplicates()
 
 
-def classify_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
+def classify_lines(log: DataFrame, tags: list[str] | None = None, distinct: bool = True) -> DataFrame:
     """Distinct lines, split and typed once, with ``_tag``, typed candidates and ``reason``.
 
     ``reason`` is NULL for lines that are readable (or carry a tag the jobs
@@ -161,9 +161,11 @@ def classify_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
 
     The typed candidates are produced by a one-row generator: filters on
     them (``reason IS NULL``) cannot be pushed beneath it, so Catalyst never
-    copies the parse into each predicate.
+    copies the parse into each predicate.  ``distinct=False`` classifies every
+    row where it is read (no shuffle), for callers that keep only a few rows.
     """
-    split = distinct_lines(log, tags).withColumn("_fields", F.split(F.col("line"), ",", -1))
+    lines = distinct_lines(log, tags) if distinct else spread_input(log.select(*LINE_KEY))
+    split = lines.withColumn("_fields", F.split(F.col("line"), ",", -1))
     typed = split.select(*LINE_KEY, "_fields", F.inline(F.array(_typed_candidates())))
     tag = F.col("_tag")
     reason = (
@@ -302,9 +304,12 @@ def rejected_lines(log: DataFrame) -> DataFrame:
     """Quarantine: every distinct line that is unreadable, with a reason.
 
     Unknown tags (empty lines included) and TT/PP/LL lines breaking their
-    record rule.  BB, CC, PS and PO lines are never rejected.
+    record rule.  BB, CC, PS and PO lines are never rejected.  Lines are
+    classified where they are read; only the rejected ones are deduplicated,
+    so the log itself is never shuffled for the quarantine.
     """
-    return classify_lines(log).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    rejected = classify_lines(log, distinct=False).filter(F.col("reason").isNotNull())
+    return rejected.select(*REJECT_COLUMNS).dropDuplicates(LINE_KEY)
 
 
 # ---------------------------------------------------------------------------

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tillflow.plans.pos import (
     LINE_KEY,
-    REJECT_COLUMNS,
     classify_lines,
     read_fact,
+    rejected_lines,
     replace_fact_dates,
     sales_fact,
 )
@@ -63,8 +63,7 @@ def start_pos_fact_stream(
     landing, fact_path, rejects = f"{out_dir}/landing", f"{out_dir}/fact", f"{out_dir}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch)
-        write_batch(classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), rejects, batch_id)
+        write_batch(rejected_lines(batch), rejects, batch_id)
         dated = readable_dated_lines(batch)
         write_batch(dated, landing, batch_id, partition_by=("tx_date",))
         dates = [r["tx_date"] for r in read_batches(spark, landing, LANDING_SCHEMA)
