@@ -164,7 +164,13 @@ def classify_lines(log: DataFrame, tags: list[str] | None = None, distinct: bool
     copies the parse into each predicate.  ``distinct=False`` classifies every
     row where it is read (no shuffle), for callers that keep only a few rows.
     """
-    lines = distinct_lines(log, tags) if distinct else spread_input(log.select(*LINE_KEY))
+    if distinct:
+        lines = distinct_lines(log, tags)
+    else:
+        raw = log.select(*LINE_KEY)
+        if tags is not None:
+            raw = raw.filter(F.split_part(F.col("line"), F.lit(","), F.lit(2)).isin(tags))
+        lines = spread_input(raw)
     split = lines.withColumn("_fields", F.split(F.col("line"), ",", -1))
     typed = split.select(*LINE_KEY, "_fields", F.inline(F.array(_typed_candidates())))
     tag = F.col("_tag")
@@ -209,10 +215,10 @@ def _short_record_values(code_name: str, emp_name: str) -> dict[str, Column]:
     }
 
 
-def item_lines(log: DataFrame) -> DataFrame:
-    """Typed TT records, one row per distinct log row."""
+def item_lines(log: DataFrame, distinct: bool = True) -> DataFrame:
+    """Typed TT records, one row per distinct log row (per log row with ``distinct=False``)."""
     values = _item_values()
-    return _readable(classify_lines(log, ["TT"]), "TT").select(
+    return _readable(classify_lines(log, ["TT"], distinct), "TT").select(
         *LINE_KEY, *[col.alias(name) for name, col in values.items()]
     )
 
@@ -234,7 +240,7 @@ def loyalty_lines(log: DataFrame) -> DataFrame:
     return _short_lines(log, "LL", "loyalty_card_no", "pos_emp_num")
 
 
-def _distinct_lines(df: DataFrame) -> DataFrame:
+def _without_line(df: DataFrame) -> DataFrame:
     return df.drop("line")
 
 
@@ -246,12 +252,12 @@ ITEM_RECORD_COLUMNS = [
 
 def item_records(log: DataFrame) -> DataFrame:
     """One row per distinct readable TT line, typed."""
-    return _distinct_lines(item_lines(log)).select(*ITEM_RECORD_COLUMNS)
+    return _without_line(item_lines(log)).select(*ITEM_RECORD_COLUMNS)
 
 
 def promotion_records(log: DataFrame) -> DataFrame:
     """One row per distinct readable PP line, typed; several per transaction are kept."""
-    return _distinct_lines(promotion_lines(log)).select(
+    return _without_line(promotion_lines(log)).select(
         "source_file", "line_no", "trans_seq", "trans_code", "promotion_code",
         "store_num", "pos_emp_num", "lane", "ts",
     )
@@ -259,7 +265,7 @@ def promotion_records(log: DataFrame) -> DataFrame:
 
 def loyalty_records(log: DataFrame) -> DataFrame:
     """One row per distinct readable LL line, typed."""
-    return _distinct_lines(loyalty_lines(log)).select(
+    return _without_line(loyalty_lines(log)).select(
         "source_file", "line_no", "trans_seq", "trans_code", "loyalty_card_no",
         "store_num", "pos_emp_num", "lane", "ts",
     )
@@ -297,7 +303,7 @@ def billing_records(log: DataFrame) -> DataFrame:
         F.col("_i8").alias("lane"),
         _f(9).alias("ts"),
     )
-    return _distinct_lines(typed)
+    return _without_line(typed)
 
 
 def rejected_lines(log: DataFrame) -> DataFrame:
@@ -571,14 +577,17 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     """Item lines that arrived in a file dated after their transaction date.
 
     The file date is the second ``/``-separated part of ``source_file``.
+    Late lines are a small share of the log, so lines are typed where they
+    are read and only the late ones are deduplicated and counted.
     """
-    items = _with_tx_date(item_lines(log))
+    items = _with_tx_date(item_lines(log, distinct=False))
     file_day = F.try_to_date(F.split_part(F.col("source_file"), F.lit("/"), F.lit(2)), "yyyyMMdd")
     late = items.withColumn("_file_day", file_day).filter(
         F.col("_file_day") > F.try_to_date(F.col("tx_date"), "yyyy-MM-dd")
     )
     return (
-        late.groupBy("store_num", "tx_date", F.date_format("_file_day", "yyyy-MM-dd").alias("file_date"))
+        late.dropDuplicates(LINE_KEY)
+        .groupBy("store_num", "tx_date", F.date_format("_file_day", "yyyy-MM-dd").alias("file_date"))
         .agg(F.count(F.lit(1)).alias("lines"), F.first("_file_day").alias("_file_day"))
         .select(
             "store_num",
