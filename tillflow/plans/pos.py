@@ -369,7 +369,7 @@ def transaction_ids(log: DataFrame, store: DataFrame) -> DataFrame:
 
     One row per transaction and matching store row; ids that do not fit are NULL.
     """
-    cls = classify_lines(log, ["TT", "PP", "LL"]).filter(F.col("reason").isNull())
+    cls = classify_lines(log, ["TT", "PP", "LL"], distinct=False).filter(F.col("reason").isNull())
     is_item = F.col("_tag") == "TT"
     tx = cls.select(
         F.substring(F.when(is_item, _f(11)).otherwise(_f(7)), 1, 10).alias("tx_date"),
@@ -386,7 +386,9 @@ def transaction_ids(log: DataFrame, store: DataFrame) -> DataFrame:
 
 def store_lane_ids(log: DataFrame, store: DataFrame) -> DataFrame:
     """Seven-character store-lane code for every store and lane seen on TT lines."""
-    split = classify_lines(log, ["TT"]).filter((F.col("_tag") == "TT") & (F.col("_n_fields") == 11))
+    split = classify_lines(log, ["TT"], distinct=False).filter(
+        (F.col("_tag") == "TT") & (F.col("_n_fields") == 11)
+    )
     pairs = (
         split.select(_f(8).alias("store_num"), F.col("_i10").alias("lane"))
         .filter(F.col("lane") >= 0)
