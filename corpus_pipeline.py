@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import jaccard_join, language_id, line_templates, packing, source_mix
+from tillflow.llm.membership import split_by_ids
 from tillflow.llm.stored import stored
 from tillflow.sources.tables import read_table
 
@@ -34,8 +35,9 @@ def no_recurring_lines(spark: SparkSession, documents: DataFrame, tables_dir: st
 def one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies, and all others."""
     groups = jaccard_join.jaccard_components(documents.select("doc_id", "text"))
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    copies = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("id")).distinct(), "copies")
+    suspects, others = split_by_ids(documents, "doc_id", copies)
+    return suspects.join(copies, F.col("doc_id") == F.col("id"), "left_anti").union(others)
 
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

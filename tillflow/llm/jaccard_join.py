@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components
+from tillflow.llm.membership import split_by_ids
 from tillflow.llm.minhash import band_keys, bands_needed
 from tillflow.llm.stored import stored
 from tillflow.llm.text import mix, shingle_sets, slices
@@ -186,7 +187,9 @@ def similar_links(texts: DataFrame, candidates: DataFrame, shingle_words: int, p
             counts = [np.diff(shingle_sets(part, shingle_words)[1]) for _, part in slices(batch.column("text"))]
             yield batch.append_column("n_shingles", pa.array(np.concatenate([*counts, np.zeros(0, np.int64)]), pa.int64()))
 
-    rows = clusters.join(texts.where("id IS NOT NULL"), "id").select("id", "cluster", "text")
+    clusters = stored(clusters, "clusters")
+    wanted, _ = split_by_ids(texts, "id", clusters)
+    rows = clusters.join(wanted, "id").select("id", "cluster", "text")
     rows = stored(rows.mapInArrow(count, "id long, cluster long, text string, n_shingles long"), "candidates")
     load = rows.groupBy("cluster").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
     large = F.expr(f"docs > {2 * BLOCK_DOCS} OR docs > 2 AND shingles > {2 * BLOCK_SHINGLES}")
