@@ -8,6 +8,7 @@ writes each result to the shared checkpoint folder.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,10 @@ def mixed_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) ->
     """Repeat or leave out whole documents so that sources near their target weights."""
     mix = source_mix.mixed_documents(documents.select("doc_id", "source", "text"))
     copies = mix.where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
-    repeated = documents.join(copies.where("copies > 0"), "doc_id")
-    return repeated.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*documents.columns)
+    repeated = documents.join(copies.select(F.col("doc_id").alias("id"), "copies"), F.col("doc_id") == F.col("id"))
+    # each round of copies has partitions of its own, so that packing doesn't put copies side by side
+    rounds = [repeated.where(F.col("copies") >= i).select(*documents.columns) for i in range(1, source_mix.MOST_REPEATS + 1)]
+    return reduce(DataFrame.union, rounds)
 
 
 def packed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
