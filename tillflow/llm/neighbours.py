@@ -22,7 +22,7 @@ from tillflow.sources.tables import read_table
 SHARD_VECTORS = 16_384
 QUERY_BLOCK = 1024
 #: Neighbours of a vector in a layer, candidates they are chosen from, and the beam of a search.
-LINKS, CANDIDATES, BEAM = 32, 48, 96
+LINKS, CANDIDATES, BEAM = 32, 48, 192
 LAYER_RATIO = 16
 _ROWS = 512
 
