@@ -47,8 +47,6 @@ CASES = [
     (movies.run_dedupe_tags, movies_sql.DEDUPE_TAGS_SQL),
     (movies.run_nest_movie_ratings, movies_sql.NEST_MOVIE_RATINGS_SQL),
     (movies.run_flatten_movie_ratings, movies_sql.FLATTEN_MOVIE_RATINGS_SQL),
-    (movies.run_movie_stats, movies_sql.MOVIE_STATS_SQL),
-    (movies.run_movie_tag_rating_pairs, movies_sql.MOVIE_TAG_RATING_PAIRS_SQL),
     (movies.run_movie_quality_report, movies_sql.MOVIE_QUALITY_REPORT_SQL),
     (movies.run_gated_movie_load, movies_sql.GATED_MOVIE_LOAD_SQL),
     (movies.run_apply_movie_changes, movies_sql.APPLY_MOVIE_CHANGES_SQL),

@@ -24,7 +24,7 @@ def test_delimited_round_trip_keeps_quotes_commas_nulls_and_spaces(spark, tmp_pa
     df = spark.createDataFrame(rows, "movie_id bigint, title string, genres string")
     path = str(tmp_path / "movies")
     write_delimited(df, path)
-    back = read_delimited(spark, path, df.schema)
+    back = read_delimited(spark, path, df.schema, line_breaks=True)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     try:
         write_delimited(df, path)

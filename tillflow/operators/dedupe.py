@@ -17,18 +17,6 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def dedupe_within(
-    df: DataFrame, cluster_keys: Sequence[str], dedupe_keys: Sequence[str]
-) -> DataFrame:
-    """Drop copies after clustering on ``cluster_keys``.
-
-    Use when the next operator groups or windows on ``cluster_keys`` (or a
-    superset): the dedupe then runs inside that one shuffle instead of adding
-    its own.  Copies must agree on ``cluster_keys``.
-    """
-    return df.repartition(*cluster_keys).dropDuplicates(list(dedupe_keys))
-
-
 def number_duplicates(
     df: DataFrame, keys: Sequence[str], order: Sequence, name: str = "dup_no", chunk: int = 100_000
 ) -> DataFrame:

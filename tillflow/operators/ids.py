@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.session import reliable_checkpoint
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -15,12 +17,14 @@ def dense_ids_in_order(
 
     ``order_col`` values must be distinct.  The rows are range-partitioned
     and sorted within partitions; ``monotonically_increasing_id`` then holds
-    (partition, position) for every row.  Only the per-partition row counts
+    (partition, position) for every row.  Range bounds are sampled, so the
+    placed rows are checkpointed once and both counts and ids come from that copy.  Only the per-partition row counts
     (one row per partition) are aggregated and turned into offsets, which are
     broadcast back.  No task ever sees more than its own range.
     """
     ranged = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    located = ranged.withColumn("_pos", F.monotonically_increasing_id()).select(
+    placed = reliable_checkpoint(ranged.withColumn("_pos", F.monotonically_increasing_id()))
+    located = placed.select(
         "*",
         F.shiftright("_pos", 33).alias("_part"),
         F.col("_pos").bitwiseAND(F.lit(_LOW_BITS)).alias("_local"),

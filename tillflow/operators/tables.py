@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillflow.session import checkpoint_root, session_conf
 from tillflow.sources.files import delete_path
@@ -45,11 +44,6 @@ def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> No
     writer.saveAsTable(name)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location")
-    return rows.first()["data_type"]
-
-
 def _stage(df: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tillflow/staging/{uuid.uuid4().hex}"
@@ -62,6 +56,24 @@ def _stage(df: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
     return path, staged.select(*df.columns)
 
 
+def _overwrite(rows: DataFrame, name: str, mode: str) -> None:
+    """Overwrite table ``name`` with ``static`` (all) or ``dynamic`` (only the rows') partitions.
+
+    ``insertInto`` takes the mode from the session.  Each write has a session of
+    its own, so that jobs side by side can't change each other's mode.
+    """
+    spark = rows.sparkSession
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        own = spark.newSession()
+        own.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        own.table(f"global_temp.{view}").write.insertInto(name, overwrite=True)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    spark.catalog.refreshTable(name)
+
+
 def rewrite_table(
     spark: SparkSession, name: str, transform: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -80,8 +92,7 @@ def rewrite_table(
     result = transform(current)
     staging, staged = _stage(result, partition_cols)
     if [f.dataType for f in staged.schema.fields] == [f.dataType for f in current.schema.fields]:
-        with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "static"}):
-            staged.select(*current.columns).write.insertInto(name, overwrite=True)
+        _overwrite(staged.select(*current.columns), name, "static")
     else:
         replacement = f"{name}_retyped_{uuid.uuid4().hex[:8]}"
         save_table(staged, replacement, partition_cols)
@@ -111,12 +122,18 @@ def retype_column(df: DataFrame, name: str, converted: Column) -> DataFrame:
 def overwrite_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Insert ``rows`` into partitioned table ``name`` replacing only their partitions.
 
-    The writer option is ignored by ``insertInto``, so the session setting is
-    switched to dynamic for the duration of the write and then restored.
+    All other partitions stay.
     """
-    columns = spark.table(name).columns
-    with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.select(*columns).write.insertInto(name, overwrite=True)
+    _overwrite(rows.select(*spark.table(name).columns), name, "dynamic")
+
+
+def append_partition(spark: SparkSession, name: str, column: str, value: str, rows: DataFrame) -> None:
+    """Add ``rows`` to one partition of ``name``, creating it if it is missing.
+
+    ``rows`` hold the table's other columns; what is stored already stays.
+    """
+    named = rows.withColumn(column, F.lit(value))
+    named.select(*spark.table(name).columns).write.insertInto(name)
 
 
 def _spec(column: str, value: str) -> str:
@@ -139,7 +156,3 @@ def add_partition(spark: SparkSession, name: str, column: str, value: str, locat
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove every row; columns, types and partitioning stay."""
     spark.sql(f"TRUNCATE TABLE {name}")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -61,9 +61,14 @@ def net_amounts(
     flag: str = "add_remove_flag",
     name: str = "net_amount",
 ) -> DataFrame:
-    """Sum of ``amount * flag`` per group, keeping only positive totals."""
-    return (
-        items.groupBy(*keys)
-        .agg(F.sum(F.col(amount) * F.col(flag)).alias(name))
-        .filter(F.col(name) > 0)
+    """Sum of ``amount * flag`` per group, keeping only positive totals.
+
+    Amounts are summed as decimals, so amounts that cancel leave exactly zero.
+    A group with an amount that no ``decimal(20,6)`` holds is summed as doubles.
+    """
+    exact = F.col(amount).try_cast("decimal(20,6)")
+    inexact = F.count_if(F.col(amount).isNotNull() & ~exact.cast("double").eqNullSafe(F.col(amount).cast("double")))
+    total = F.when(inexact == 0, F.sum(exact * F.col(flag)).cast("double")).otherwise(
+        F.sum(F.col(amount) * F.col(flag))
     )
+    return items.groupBy(*keys).agg(total.alias(name)).filter(F.col(name) > 0)

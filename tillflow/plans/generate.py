@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.ids import dense_ids_in_order
-from tillflow.session import broadcast_if_small
 from tillflow.sources.tables import read_table
 
 
@@ -31,7 +30,7 @@ def generate_transactions(products: DataFrame, n: int, seed: int, ts: str) -> Da
         (_draw(seed, 2, F.lit(10)) + 1).cast("int").alias("qty"),
         (_draw(seed, 3, F.lit(100)) + 1).cast("int").alias("amt"),
     )
-    return rows.join(broadcast_if_small(indexed), "_idx").select(
+    return rows.join(indexed, "_idx").select(
         F.col("id").cast("int").alias("id"), "product", "qty", "amt", F.lit(ts).alias("ts")
     )
 

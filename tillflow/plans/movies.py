@@ -451,4 +451,4 @@ def run_movies_csv_round_trip(spark: SparkSession, tables_dir: str, path: str |
     movies = _movies(spark, tables_dir)
     path = path or new_work_dir(spark, "movies_csv")
     write_delimited(movies, path)
-    return read_delimited(spark, path, movies.schema)
+    return read_delimited(spark, path, movies.schema, line_breaks=True)

@@ -54,7 +54,7 @@ from tillflow.functions.parsing import (
 )
 from tillflow.operators.ids import dense_ids_in_order
 from tillflow.operators.voids import cancel_voids, net_amounts
-from tillflow.session import broadcast_if_small, listing_parallelism, new_work_dir, spread_input
+from tillflow.session import listing_parallelism, new_work_dir, reliable_checkpoint, spread_input
 from tillflow.sources.tables import read_table
 
 # Record tags a till writes; any other text in field 2 makes the line unreadable.
@@ -361,7 +361,7 @@ def net_line_amounts(log: DataFrame) -> DataFrame:
 
 
 def _store_keys(store: DataFrame) -> DataFrame:
-    return broadcast_if_small(store.select("store_id", "store_num"))
+    return store.select("store_id", "store_num")
 
 
 def transaction_ids(log: DataFrame, store: DataFrame) -> DataFrame:
@@ -420,7 +420,7 @@ def _attachments(
     lines: DataFrame, stores: DataFrame, code: str, dim: DataFrame, dim_code: str, dim_id: str
 ) -> DataFrame:
     keyed = _keyed_by_tx_id(lines, stores).repartition("tx_id")
-    lookup = broadcast_if_small(dim.select(F.col(dim_code).alias(code), dim_id))
+    lookup = dim.select(F.col(dim_code).alias(code), dim_id)
     return keyed.join(lookup, code).select("tx_id", dim_id)
 
 
@@ -443,7 +443,7 @@ def sales_fact(
     stores = _store_keys(store)
     items = _keyed_by_tx_id(item_lines(log), stores).repartition("tx_id")
     survivors = cancel_voids(items, keys=["tx_id", "product_code"], order=VOID_ORDER)
-    products = broadcast_if_small(product.select("product_id", "product_code"))
+    products = product.select("product_id", "product_code")
     fact = survivors.join(products, "product_code").select(
         "tx_id",
         "store_id",
@@ -486,7 +486,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    rejects.write.mode("overwrite").parquet(path)
+    """Store rejected lines by the day of their file; days without new files keep theirs."""
+    day = F.coalesce(F.get(F.split("source_file", "/"), 1), F.lit("unknown"))
+    dated = rejects.withColumn("file_day", day).hint("rebalance", "file_day")
+    writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("file_day").parquet(path)
 
 
 def rerun_fact_dates(fact: DataFrame, path: str, dates: list[str]) -> None:
@@ -575,6 +579,40 @@ def loyalty_member_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def till_total_differences(log: DataFrame) -> DataFrame:
+    """Transactions whose billed total isn't the sum of their items, or that lack either.
+
+    Item prices are amount less discount, in cents; removals count against them.
+    Totals are summed in partial steps, so a busy till doesn't gather its lines.
+    """
+    line = (_cents(F.col("amount")) - _cents(F.col("discount"))) * F.col("add_remove_flag")
+    items = _with_tx_date(item_records(log)).select(*TX_KEY, line.cast("decimal(18,2)").alias("item"), F.lit(None).cast("decimal(18,2)").alias("bill"))
+    bills = _with_tx_date(billing_records(log)).filter(F.col("total").isNotNull())
+    bills = bills.select(*TX_KEY, F.lit(None).cast("decimal(18,2)").alias("item"), _cents(F.col("total")).cast("decimal(18,2)").alias("bill"))
+    totals = items.union(bills).groupBy(*TX_KEY).agg(
+        F.sum("item").cast("decimal(18,2)").alias("item_total"), F.sum("bill").cast("decimal(18,2)").alias("billed_total")
+    )
+    difference = (F.col("billed_total") - F.col("item_total")).cast("decimal(18,2)")
+    return totals.withColumn("difference", difference).filter("difference IS NULL OR difference <> 0")
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products that share a basket, with the number of baskets and lift.
+
+    Lift compares that number with what chance would give if both sold independently.
+    """
+    baskets = reliable_checkpoint(fact.select("tx_id", "product_id").distinct())
+    holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("holding"))
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "tx_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    for side in ("product_a", "product_b"):
+        pairs = pairs.join(holding.select(F.col("product_id").alias(side), F.col("holding").alias(f"{side}_in")), side)
+    total = baskets.select("tx_id").distinct().count()
+    lift = F.col("baskets") * F.lit(total).cast("double") / F.col("product_a_in") / F.col("product_b_in")
+    return pairs.select("product_a", "product_b", "baskets", lift.alias("lift"))
+
+
 def late_arrivals(log: DataFrame) -> DataFrame:
     """Item lines that arrived in a file dated after their transaction date.
 
@@ -644,7 +682,7 @@ def extend_product_dimension(log: DataFrame, product: DataFrame) -> DataFrame:
     New ids start after the highest existing id and follow the codes in
     ascending byte order, with no gaps.  Existing rows keep their ids.
     """
-    codes = item_lines(log).select("product_code").distinct()
+    codes = item_lines(log, distinct=False).select("product_code").distinct()
     listed = product.select("product_code")
     new_codes = codes.join(listed, "product_code", "left_anti")
     start = product.select(F.coalesce(F.max("product_id"), F.lit(0)) + 1).scalar()
@@ -761,6 +799,14 @@ def run_loyalty_member_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty_member_sales(build_fact(spark, tables_dir))
 
 
+def run_till_total_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return till_total_differences(read_table(spark, tables_dir, "pos_log"))
+
+
+def run_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products_bought_together(build_fact(spark, tables_dir))
+
+
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(read_table(spark, tables_dir, "pos_log"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.parsing import strict_int
 from tillflow.operators import tables as tb
-from tillflow.session import broadcast_if_small
 from tillflow.sources.tables import read_table
 
 ORDER_COLUMNS = [
@@ -32,7 +31,7 @@ ORDER_COLUMNS = [
 def unreturned(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Order lines whose order id is in no returns row (exact text)."""
     returned_ids = returns.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-    return orders.join(broadcast_if_small(returned_ids), "order_id", "left_anti")
+    return orders.join(returned_ids, "order_id", "left_anti")
 
 
 def top_city_by_sales(orders: DataFrame, returns: DataFrame, k: int = 1) -> DataFrame:

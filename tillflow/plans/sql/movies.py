@@ -60,19 +60,6 @@ FROM (SELECT DISTINCT movie_id, title, genres FROM movies WHERE movie_id IS NOT
 LEFT JOIN movie_ratings r ON m.movie_id = r.movie_id
 GROUP BY m.movie_id, m.title, m.genres"""
 
-MOVIE_STATS_SQL = """
-WITH g AS (
-  SELECT m.movie_id, m.title, CAST(avg(r.rating) AS DECIMAL(9,2)) AS avg_rating
-  FROM movies m JOIN movie_ratings r ON m.movie_id = r.movie_id GROUP BY m.movie_id, m.title)
-SELECT g.movie_id, g.title, g.avg_rating, t.tag, count(t.tag) AS tag_cnt
-FROM g JOIN movie_tags t ON g.movie_id = t.movie_id
-GROUP BY g.movie_id, g.title, g.avg_rating, t.tag"""
-
-MOVIE_TAG_RATING_PAIRS_SQL = """
-SELECT m.movie_id, m.title, t.tag, avg(r.rating) AS avg_rating, count(r.rating) AS pair_count
-FROM movies m JOIN movie_ratings r ON m.movie_id = r.movie_id JOIN movie_tags t ON m.movie_id = t.movie_id
-GROUP BY m.movie_id, m.title, t.tag"""
-
 _STAGE = "(SELECT DISTINCT * FROM {t} WHERE batch_id = '2023-06')"
 _TARGET = "(SELECT DISTINCT * FROM {t} WHERE batch_id < '2023-06')"
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: working folders, size-checked broadcasts, scoped settings.
+"""Session-level helpers: working folders, reliable checkpoints, scoped settings.
 
 Jobs that persist intermediate or final tables write them below the shared
 folder the cluster names in ``spark.checkpoint.dir``.  That folder must be
@@ -14,11 +14,6 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is shipped to every task instead of being
-# shuffled.  Checked on the data before each broadcast.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,18 +54,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to
-    the planner, which shuffles it (and AQE may still demote the join at run
-    time from measured sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread_input(df: DataFrame) -> DataFrame:
     """Round-robin a scan over all cores when it has fewer splits than cores.
 

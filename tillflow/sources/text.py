@@ -15,6 +15,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+# Texts that could be taken for the NULL marker: backslashes and an N.
+_MARKER = r"\\+N"
+
+
+def _each_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Replace ``pattern`` in every text column."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
+
+
 def write_delimited(
     df: DataFrame, path: str, sep: str = ",", header: bool = True, replace: bool = False
 ) -> None:
@@ -22,11 +32,12 @@ def write_delimited(
 
     Fields holding the separator, quotes or line breaks are quoted and inner
     quotes doubled; outer spaces are kept; NULL is written as ``\\N`` so that
-    an empty text stays distinguishable.  Existing output makes the write
+    an empty text stays distinguishable.  A text that is itself backslashes
+    before an ``N`` gets one more, which :func:`read_delimited` takes away.  Existing output makes the write
     fail unless ``replace`` is set.
     """
     (
-        df.write.mode("overwrite" if replace else "errorifexists")
+        _each_text(df, f"^({_MARKER})$", r"\\$1").write.mode("overwrite" if replace else "errorifexists")
         .option("header", header)
         .option("sep", sep)
         .option("quote", '"')
@@ -45,11 +56,13 @@ def read_delimited(
     sep: str = ",",
     header: bool = True,
     quoted: bool = True,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Typed scan of delimited text with a declared schema (no inference).
 
     Missing or unparsable fields read as NULL.  ``quoted=False`` turns quote
-    handling off for files that never quote.
+    handling off for files that never quote.  ``line_breaks=True`` reads fields
+    that hold line breaks; each file is then read by one task.
     """
     reader = (
         spark.read.schema(schema)
@@ -61,10 +74,10 @@ def read_delimited(
         .option("ignoreTrailingWhiteSpace", False)
     )
     if quoted:
-        reader = reader.option("quote", '"').option("escape", '"').option("multiLine", True)
+        reader = reader.option("quote", '"').option("escape", '"').option("multiLine", line_breaks)
     else:
         reader = reader.option("quote", "")
-    return reader.csv(path)
+    return _each_text(reader.csv(path), rf"^\\({_MARKER})$", "$1")
 
 
 def write_json_lines(df: DataFrame, path: str, replace: bool = False) -> None:
