@@ -9,7 +9,7 @@ one row per task in the shuffle, not one row per rating.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -233,6 +233,7 @@ class LoadOutcome:
     status: str
     rows_appended: int
     first_failure: str | None = None
+    checks: dict[str, int] = field(default_factory=dict)
 
 
 def gated_load(
@@ -261,10 +262,10 @@ def gated_load(
         result = quality.check_foreign_key(stage, spark.table(parent_table), key)
     name = target_table.split(".")[-1]
     if not result.passed:
-        return LoadOutcome(name, "failed", 0, result.first_failure)
+        return LoadOutcome(name, "failed", 0, result.first_failure, result.checks)
     rows = stage.count()
     tb.overwrite_partitions(spark, target_table, stage)
-    return LoadOutcome(name, "loaded", rows)
+    return LoadOutcome(name, "loaded", rows, checks=result.checks)
 
 
 def load_related(
@@ -414,9 +415,17 @@ def _stage_and_target(spark: SparkSession, df: DataFrame, batch: str, stem: str)
     return stage, target
 
 
-def run_gated_movie_load(spark: SparkSession, tables_dir: str, batch: str = DEFAULT_BATCH) -> DataFrame:
+def run_gated_movie_load(
+    spark: SparkSession, tables_dir: str, batch: str = DEFAULT_BATCH, report_path: str | None = None
+) -> DataFrame:
+    """Load a batch behind its checks; ``report_path`` gets each check's number of faults and the first failure."""
     stage, target = _stage_and_target(spark, _movies(spark, tables_dir), batch, "movies")
-    gated_load(spark, stage, target, "movie_id", batch)
+    outcome = gated_load(spark, stage, target, "movie_id", batch)
+    report = spark.createDataFrame(
+        [(batch, check, faults, check == outcome.first_failure) for check, faults in outcome.checks.items()],
+        "batch_id string, check_name string, faults bigint, first_failure boolean",
+    )
+    report.write.mode("overwrite").parquet(report_path or new_work_dir(spark, "gated_movie_load_checks"))
     return spark.table(target)
 
 

@@ -424,6 +424,15 @@ def _attachments(
     return keyed.join(lookup, code).select("tx_id", dim_id)
 
 
+def lines_mentioning(log: DataFrame, dates: list[str]) -> DataFrame:
+    """Log lines that hold one of ``dates`` (``yyyy-MM-dd``) anywhere: all lines of those days, and few others.
+
+    A test on the raw text, made where the log is read, so that a rerun of some
+    days doesn't shuffle the others.
+    """
+    return log.filter(F.col("line").rlike("|".join(dates))) if dates else log.limit(0)
+
+
 def sales_fact(
     log: DataFrame,
     store: DataFrame,
@@ -442,7 +451,7 @@ def sales_fact(
     """
     stores = _store_keys(store)
     items = _keyed_by_tx_id(item_lines(log), stores).repartition("tx_id")
-    survivors = cancel_voids(items, keys=["tx_id", "product_code"], order=VOID_ORDER)
+    survivors = cancel_voids(items, keys=["tx_id", "tx_date", "product_code"], order=VOID_ORDER)
     products = product.select("product_id", "product_code")
     fact = survivors.join(products, "product_code").select(
         "tx_id",
@@ -512,7 +521,7 @@ def replace_fact_dates(spark: SparkSession, fact: DataFrame, path: str, dates: l
     """
     from tillflow.sources.files import delete_path, list_partition_values
 
-    subset = fact.filter(F.col("tx_date").isin(dates))
+    subset = reliable_checkpoint(fact.filter(F.col("tx_date").isin(dates)))
     present = {r["tx_date"] for r in subset.select("tx_date").distinct().collect()}
     if present:
         write_fact(subset, path)
@@ -771,11 +780,14 @@ def run_store_lane_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_lane_ids(log, store)
 
 
-def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact as a DataFrame (not stored) from the five POS tables."""
-    return sales_fact(
-        *_tables(spark, tables_dir, "pos_log", "pos_store", "pos_product", "pos_promotion", "pos_loyalty")
+def build_fact(spark: SparkSession, tables_dir: str, dates: list[str] | None = None) -> DataFrame:
+    """The fact as a DataFrame (not stored) from the five POS tables, optionally of some dates alone."""
+    log, *dimensions = _tables(
+        spark, tables_dir, "pos_log", "pos_store", "pos_product", "pos_promotion", "pos_loyalty"
     )
+    if dates is None:
+        return sales_fact(log, *dimensions)
+    return sales_fact(lines_mentioning(log, dates), *dimensions).filter(F.col("tx_date").isin(dates))
 
 
 def run_sales_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -819,9 +831,14 @@ def run_store_open_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_open_dates(read_table(spark, tables_dir, "pos_store"))
 
 
-def run_extend_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_extend_product_dimension(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the extended dimension in ``product/`` and all item lines with their product id in ``items/``."""
+    out_dir = out_dir or new_work_dir(spark, "assign_product_ids")
     log, product = _tables(spark, tables_dir, "pos_log", "pos_product")
-    return extend_product_dimension(log, product)
+    extend_product_dimension(log, product).write.mode("overwrite").parquet(f"{out_dir}/product")
+    extended = spark.read.parquet(f"{out_dir}/product")
+    tag_items_with_product_ids(item_records(log), extended).write.mode("overwrite").parquet(f"{out_dir}/items")
+    return extended
 
 
 def run_last_week_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.parsing import strict_int
 from tillflow.operators import tables as tb
+from tillflow.session import new_work_dir
 from tillflow.sources.tables import read_table
 
 ORDER_COLUMNS = [
@@ -208,8 +209,10 @@ def run_postal_code_to_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-def run_orders_by_date_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    name, _rejects = load_orders_by_day(spark, _orders(spark, tables_dir))
+def run_orders_by_date_partitions(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Load the orders by day; rows with unreadable dates are stored in ``rejects_path``."""
+    name, rejects = load_orders_by_day(spark, _orders(spark, tables_dir))
+    rejects.write.mode("overwrite").parquet(rejects_path or new_work_dir(spark, "orders_unreadable_dates"))
     return spark.table(name)
 
 

@@ -163,8 +163,12 @@ def map_reduce_daily_hits(lines: DataFrame) -> DataFrame:
 
 
 def run_daily_web_hits(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Hits per day, stored in ``hits/``, and the number of unreadable lines, in ``unreadable/``."""
     out_path = out_path or new_work_dir(spark, "daily_web_hits")
-    return write_daily_hits(read_table(spark, tables_dir, "access_log"), out_path).hits
+    run = write_daily_hits(read_table(spark, tables_dir, "access_log"), f"{out_path}/hits")
+    report = spark.range(1).select(F.lit(run.unreadable_lines).cast("bigint").alias("unreadable_lines"))
+    report.write.mode("overwrite").json(f"{out_path}/unreadable")
+    return run.hits
 
 
 def run_hits_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:

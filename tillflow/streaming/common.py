@@ -34,21 +34,25 @@ def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger
     return reader.parquet(source)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id=...``, replacing a replayed batch."""
+def write_batch(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows under ``batch_id=...``, replacing a replayed batch.
+
+    The batch folders lie within folders of the columns ``within``.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by)
+        .partitionBy(*within, "batch_id")
         .parquet(path)
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a batch-keyed sink back with its declared schema (batch_id included)."""
+def read_batches(spark: SparkSession, path: str, schema: str, folders: list[str] | None = None) -> DataFrame:
+    """Read a batch-keyed sink, or some of its folders, with its declared schema (batch_id included)."""
+    paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
     with session_conf(spark, **{"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).option("basePath", path).parquet(*paths)
     return df
 
 

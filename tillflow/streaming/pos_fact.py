@@ -6,7 +6,7 @@ re-sent line may come after its first copy.  Every fact row depends only on
 lines of its own transaction date, so each micro-batch
 
 1. quarantines unreadable lines (keyed by batch id);
-2. lands its readable TT/PP/LL lines, partitioned by batch id and tx_date;
+2. lands its readable TT/PP/LL lines, partitioned by tx_date and batch id;
 3. recomputes the fact for exactly the dates it touched, from all landed
    lines of those dates (copies removed there), and replaces those date
    partitions of the fact (a date left with no rows loses its partition).
@@ -65,12 +65,12 @@ def start_pos_fact_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(rejected_lines(batch), rejects, batch_id)
         dated = readable_dated_lines(batch)
-        write_batch(dated, landing, batch_id, partition_by=("tx_date",))
-        dates = [r["tx_date"] for r in read_batches(spark, landing, LANDING_SCHEMA)
-                 .filter(F.col("batch_id") == batch_id).select("tx_date").distinct().collect()]
+        write_batch(dated, landing, batch_id, within=("tx_date",))
+        dates = [r["tx_date"] for r in dated.select("tx_date").distinct().collect()]
         if not dates:
             return
-        lines = read_batches(spark, landing, LANDING_SCHEMA).filter(F.col("tx_date").isin(dates))
+        # only the folders of these dates are listed and read
+        lines = read_batches(spark, landing, LANDING_SCHEMA, [f"tx_date={day}" for day in dates])
         fact = sales_fact(lines.select(*LINE_KEY), store, product, promotion, loyalty)
         replace_fact_dates(spark, fact, fact_path, dates)
 
