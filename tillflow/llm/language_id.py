@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -38,45 +37,51 @@ def grams_of(word: str, n: int) -> list[str]:
     return [word[i : i + n] for i in range(len(word) - n + 1)]
 
 
-@dataclass
 class LanguageModel:
-    """Log frequencies, less their mean over the languages, of words (level 0) and n-grams (levels 1 to 4)."""
+    """Log frequencies, less their mean over the languages, of words (level 0) and n-grams (levels 1 to 4).
 
-    languages: list[str]
-    levels: list[dict[str, np.ndarray]]
-    cache: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
+    ``levels[n]`` gives the row of a word or n-gram in ``evidence[n]``, which has a column per language.
+    """
+
+    def __init__(self, languages: list[str], levels: list[dict[str, int]], evidence: list[np.ndarray]) -> None:
+        self.languages, self.levels, self.evidence = languages, levels, evidence
+        self._forget()
+
+    def _forget(self) -> None:
+        self.seen: dict[str, int] = {}
+        self.seen_evidence = np.zeros((1024, len(self.languages)))
 
     def word(self, word: str) -> np.ndarray:
         """Evidence of one word for each language."""
-        known = self.levels[0].get(word)
-        if known is None:
-            for n in range(LONGEST_GRAM, 0, -1):
-                level = self.levels[n]
-                found = [level[g] for g in grams_of(word, n) if g in level]
-                if found:
-                    return sum(found) / len(found)
-            return np.zeros(len(self.languages))
-        return known
+        if word in self.levels[0]:
+            return self.evidence[0][self.levels[0][word]]
+        for n in range(LONGEST_GRAM, 0, -1):
+            level = self.levels[n]
+            found = [level[g] for g in grams_of(word, n) if g in level]
+            if found:
+                return self.evidence[n][found].mean(axis=0)
+        return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its probability; ``und`` and 0 without letters."""
         words = words_of(text or "")
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self.cache) > _CACHED_WORDS:
-            self.cache.clear()
-        total = np.zeros(len(self.languages))
-        for word, count in Counter(words).items():
-            evidence = self.cache.get(word)
-            if evidence is None:
-                evidence = self.cache[word] = self.word(word)
-            total += evidence * count
+        if len(self.seen) > _CACHED_WORDS:
+            self._forget()
+        for word in set(words).difference(self.seen):
+            row = self.seen[word] = len(self.seen)
+            if row == len(self.seen_evidence):
+                self.seen_evidence = np.concatenate((self.seen_evidence, np.zeros_like(self.seen_evidence)))
+            self.seen_evidence[row] = self.word(word)
+        rows = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
+        total = self.seen_evidence[rows].sum(axis=0)
         chance = np.exp(total - total.max())
         best = int(chance.argmax())
         return self.languages[best], float(chance[best] / chance.sum())
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"cache": {}}
+    def __reduce__(self) -> tuple:
+        return LanguageModel, (self.languages, self.levels, self.evidence)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,15 +123,18 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
 
     languages = sorted({r["lang"] for r in rows})
     place = {lang: i for i, lang in enumerate(languages)}
-    levels: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
+    levels: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+    for r in rows:
+        level = levels[r["level"]]
+        level.setdefault(r["gram"], len(level))
+    evidence = [np.zeros((len(level), len(languages))) for level in levels]
     for r in rows:
-        levels[r["level"]].setdefault(r["gram"], np.zeros(len(languages)))[place[r["lang"]]] = r["uses"]
-    for level in levels:
-        totals = sum(level.values(), np.ones(len(languages)))
-        for gram, uses in level.items():
-            chance = np.log((uses + 0.5) / totals)
-            level[gram] = chance - chance.mean()
-    return LanguageModel(languages, levels)
+        evidence[r["level"]][levels[r["level"]][r["gram"]], place[r["lang"]]] = r["uses"]
+    for n, uses in enumerate(evidence):
+        if len(uses):
+            chance = np.log((uses + 0.5) / (uses.sum(axis=0) + 1))
+            evidence[n] = chance - chance.mean(axis=1, keepdims=True)
+    return LanguageModel(languages, levels, evidence)
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
