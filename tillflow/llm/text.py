@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are hashed at once; a single longer text is hashed whole.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
