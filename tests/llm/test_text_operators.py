@@ -95,6 +95,18 @@ def test_templates_with_variable_fields_are_dropped(spark, prose, odd_documents,
     assert line_templates.without_recurring_lines(no_documents).count() == 0
 
 
+def _without_recurring_lines(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in line_templates.without_recurring_lines(rows).orderBy("doc_id").collect()]
+
+
+def test_templates_that_begin_alike_are_all_found(spark, prose):
+    own = [f"Click here to {prose(i, 2)}" for i in range(40)]  # prose of the same length, more than there are copies
+    recurring = ["Click here to read more", "Click here to sign up"]
+    found = _without_recurring_lines(spark, [f"{own[i]}\n{recurring[i % 2]}" for i in range(20)] + own[20:])
+    assert found == [f"{own[i]}\n{recurring[i]}" for i in range(2)] + own[2:]
+
+
 def test_licences_in_any_spelling(spark, odd_documents, no_documents):
     mit = "The MIT Licence".replace("The ", "") + "\nCopyright (c) 2020 Someone\n" + licences.TEXTS["MIT"][1].upper().replace(",", " ,")
     rows = [(1, mit), (2, "Some text\nlicenced under the apache LICENSE version 2.0"), (3, "a licence to kill"), (4, None)]
