@@ -107,6 +107,13 @@ def test_templates_that_begin_alike_are_all_found(spark, prose):
     assert found == [f"{own[i]}\n{recurring[i]}" for i in range(2)] + own[2:]
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    begun = [f"This was written {more}{word}" for more in ("", "very ") for word in ("quickly.", "badly.", "often.", "early.", "late.", "well.")]
+    assert _without_recurring_lines(spark, begun) == begun
+    numbered = [f"Listed on page {i}" for i in range(6)]
+    assert _without_recurring_lines(spark, numbered) == [numbered[0]] + [""] * 5
+
+
 def test_licences_in_any_spelling(spark, odd_documents, no_documents):
     mit = "The MIT Licence".replace("The ", "") + "\nCopyright (c) 2020 Someone\n" + licences.TEXTS["MIT"][1].upper().replace(",", " ,")
     rows = [(1, mit), (2, "Some text\nlicenced under the apache LICENSE version 2.0"), (3, "a licence to kill"), (4, None)]
