@@ -114,6 +114,12 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert _without_recurring_lines(spark, numbered) == [numbered[0]] + [""] * 5
 
 
+def test_short_lines_recur_as_they_are(spark, prose):
+    own = [f"{prose(i, 9)}\n\nRoom {i}" for i in range(6)]
+    found = _without_recurring_lines(spark, [f"{text}\nAll rights reserved.\nMenu" for text in own])
+    assert found == [f"{own[0]}\nAll rights reserved.\nMenu"] + own[1:]
+
+
 def test_licences_in_any_spelling(spark, odd_documents, no_documents):
     mit = "The MIT Licence".replace("The ", "") + "\nCopyright (c) 2020 Someone\n" + licences.TEXTS["MIT"][1].upper().replace(",", " ,")
     rows = [(1, mit), (2, "Some text\nlicenced under the apache LICENSE version 2.0"), (3, "a licence to kill"), (4, None)]
