@@ -20,10 +20,12 @@ from tillflow.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without letters."""
+    """Label documents that have no language yet, and drop those in no known one, such as null texts and those without letters."""
     model = language_id.fit_languages(documents)
     language = language_id.predicted_language(spark, model, F.col("text"))
-    return documents.where(language["lang"] != language_id.UNKNOWN)
+    # behind a generator, the filter doesn't predict a second time
+    found = documents.select("*", F.explode(F.array(language)).alias("predicted")).where(F.col("predicted.lang") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "predicted.lang")).select(*documents.columns)
 
 
 def no_recurring_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillflow.llm import language_id, licences, line_templates, packing, source_mix
 from tillflow.llm.chat_format import ChatTemplate, chat_digests, formatted_chats
 from tillflow.llm.word_tokens import WordTokens
@@ -64,6 +65,15 @@ def test_languages_on_held_out_text(spark, odd_documents, no_documents):
     assert language_id.fit_languages(no_documents).predict("text") == ("und", 0.0)
 
 
+def test_documents_get_the_language_found(spark):
+    rows = [(i, "aa" if i % 2 else "bb", "kalo lomi" if i % 2 else "zer unt") for i in range(8)]
+    rows += [(8, None, "lomi kalo"), (9, None, "жук"), (10, "aa", "12 %"), (11, "bb", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = corpus_pipeline.known_languages(spark, documents, "")
+    assert found.columns == documents.columns
+    assert {r["doc_id"]: r["lang"] for r in found.collect()} == {i: "aa" if i % 2 or i == 8 else "bb" for i in range(9)}
+
+
 def test_mix_reaches_its_targets(spark, odd_documents, no_documents):
     rows = [(i, f"s{i % 4}" if i % 5 else None, "w " * (i % 97)) for i in range(2000)]
     found = source_mix.mixed_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()

@@ -51,8 +51,8 @@ class LanguageModel:
         self.seen: dict[str, int] = {}
         self.seen_evidence = np.zeros((1024, len(self.languages)))
 
-    def word(self, word: str) -> np.ndarray:
-        """Evidence of one word for each language."""
+    def word(self, word: str) -> np.ndarray | None:
+        """Evidence of one word for each language, or None if neither it nor any n-gram in it is known."""
         if word in self.levels[0]:
             return self.evidence[0][self.levels[0][word]]
         for n in range(LONGEST_GRAM, 0, -1):
@@ -60,21 +60,27 @@ class LanguageModel:
             found = [level[g] for g in grams_of(word, n) if g in level]
             if found:
                 return self.evidence[n][found].mean(axis=0)
-        return np.zeros(len(self.languages))
+        return None
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its probability; ``und`` and 0 without letters."""
+        """Most likely language and its probability; ``und`` and 0 without letters or any evidence."""
         words = words_of(text or "")
         if not words or not self.languages:
             return UNKNOWN, 0.0
         if len(self.seen) > _CACHED_WORDS:
             self._forget()
         for word in set(words).difference(self.seen):
-            row = self.seen[word] = len(self.seen)
+            row, evidence = len(self.seen) + 1, self.word(word)
             if row == len(self.seen_evidence):
                 self.seen_evidence = np.concatenate((self.seen_evidence, np.zeros_like(self.seen_evidence)))
-            self.seen_evidence[row] = self.word(word)
+            if evidence is None:
+                row = 0  # stays zero for all languages
+            else:
+                self.seen_evidence[row] = evidence
+            self.seen[word] = row
         rows = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
+        if not rows.any():
+            return UNKNOWN, 0.0
         total = self.seen_evidence[rows].sum(axis=0)
         chance = np.exp(total - total.max())
         best = int(chance.argmax())
@@ -140,8 +146,9 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """``struct<lang, score>`` for a text column.
 
-    A null text or one without letters gives ``und`` with score 0; every other
-    text, of any length, gives a language of the model.
+    A null text, one without letters and one in which the model knows no word or
+    n-gram give ``und`` with score 0; every other text, of any length, gives a
+    language of the model.
     """
     shared = spark.sparkContext.broadcast(model)
 
