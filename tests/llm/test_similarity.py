@@ -76,6 +76,14 @@ def test_repeated_paragraphs_are_found_inside_other_text(spark, prose, odd_docum
     assert paragraph_dedup.repeated_paragraphs(no_documents).count() == 0
 
 
+def test_repeated_passages_of_short_lines_are_found(spark, prose):
+    words = prose(78, 60).split()
+    verse = "\n".join(" ".join(words[i : i + 6]) for i in range(0, 60, 6))
+    rows = [(1, f"{prose(6, 40)}\n{verse}\n{prose(7, 30)}"), (2, f"{prose(8, 5)}\n{verse}"), (3, " ".join(words)), (4, "a short line")]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["removed"]) for r in found} == {(1, False), (2, True), (3, True)}
+
+
 def test_fingerprints_estimate_similarity(spark, prose):
     text = prose(9, 900)
     pairs = [(text, _edited(text, range(0, 900, step))) for step in (20, 60, 300)] + [(text, prose(8, 900)), (text, text), (None, ""), ("", text), ("a b", "a b")]
