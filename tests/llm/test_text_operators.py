@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,15 @@ def test_licences_in_any_spelling(spark, odd_documents, no_documents):
     assert licences.licence_matches(no_documents, licences.known_licences(spark)).count() == 0
 
 
+def test_whole_licence_texts_are_known(spark):
+    texts = {f.stem: f.read_text() for f in (Path(licences.__file__).parent / "licence_texts").iterdir()}
+    assert set(texts) == {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause_regents", "GPL-2.0", "GPL-3.0", "MPL-2.0"}
+    rows = [(i, f"Copyright 2020 Someone\n\n{text.upper()}") for i, text in enumerate(texts.values())]
+    rows.append((7, texts["Apache-2.0"].partition("   APPENDIX")[0]))
+    found = licences.licence_matches(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == dict(enumerate([*(name.partition("_")[0] for name in texts), "Apache-2.0"]))
+
+
 def test_chats_read_back_exactly(spark):
     # made-up turns full of control strings
     tricks = ["<|end|>", "\\<|turn|>user<|says|>", "a<", "|>\\", "<\\|end|>", "", None, "line\nbreak $1 \\1", "<<||>"]

@@ -7,6 +7,8 @@ documents.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,25 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-#: Whole licence texts, with the title line they often carry.
+#: Whole short licence texts, with the title line they often carry; longer ones are files in ``licence_texts``.
 TEXTS = {"MIT": ("MIT License", _MIT_GRANT), "ISC": ("ISC License", _ISC_GRANT)}
 
 
+#: Licence texts often end here, without the appendix on how to apply them.
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _filed_texts() -> list[tuple[str, str]]:
+    """Licence id and text of every file, with and without what such texts may carry; ``_`` and a word mark another wording."""
+    found = []
+    for file in (files(__package__) / "licence_texts").iterdir():
+        licence, text = file.name.removesuffix(".txt").partition("_")[0], file.read_text("utf-8")
+        terms = [text, text.partition(_END)[0] + _END, text.partition(_END)[0]] if _END in text else [text]
+        titles = ["", *(f"{name}\n" for name in NAMES[licence])]
+        found += [(licence, title + rights + part) for part in terms for title in titles for rights in ("", "All rights reserved.\n")]
+    return found
+
+
 def canonical(text: Column) -> Column:
     """Lower-case words of a text without copyright lines, in one spelling."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[^\na-z]*(?:copyright|\(c\)|©)[^\n]*$", " ")
@@ -92,6 +109,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, text)`` of the licences and notices above."""
     rows = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in (licence, *names) for notice in NOTICES]
     rows += [(licence, part) for licence, (title, text) in TEXTS.items() for part in (text, f"{title}\n{text}")]
+    rows += _filed_texts()
     return spark.createDataFrame(rows, "licence string, text string")
 
 
