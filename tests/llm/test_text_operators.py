@@ -55,6 +55,12 @@ def test_related_documents_follow_each_other():
     assert sorted(order) == list(range(8)) and {i % 2 for i in order[:4]} == {0}
 
 
+def test_documents_are_related_by_any_term():
+    heavy, light = np.repeat(np.arange(40), 3), np.arange(40, 44)
+    documents = [np.concatenate((heavy, light)), heavy, np.array([90, 91]), light]
+    assert list(packing.retrieval_order(documents, [5] * 4, 20, 20))[:4] == [0, 1, 3, 2]
+
+
 def test_languages_on_held_out_text(spark, odd_documents, no_documents):
     words = {"aa": ["ka", "lo", "kalo", "lomi"], "bb": ["zer", "unt", "zerunt", "drunz"]}
     rows = [(i, lang, " ".join(np.random.default_rng(i).choice(w, 30))) for i in range(40) for lang, w in words.items()]

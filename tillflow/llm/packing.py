@@ -27,8 +27,6 @@ END_OF_DOCUMENT = 1
 #: Most documents and bytes of text in one index.
 SHARD_DOCUMENTS = 1024
 SHARD_BYTES = 1 << 24
-#: Terms of a document, those with the largest weights, that make its query.
-QUERY_TERMS = 24
 _K1, _B = 1.2, 0.75
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -48,15 +46,15 @@ class ShardIndex:
         rarity = np.log1p((len(documents) - holders + 0.5) / (holders + 0.5))
         norm = _K1 * (1 - _B + _B * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
         self.weight = np.repeat(rarity, holders) * uses * (_K1 + 1) / (uses + norm[self.document])
-        # each document's own terms that others hold too, the heaviest first
+        # each document's own terms that others hold too
         rank = np.repeat(np.arange(len(holders)), holders)
         shared = np.flatnonzero(np.repeat(holders, holders) > 1)
-        order = shared[np.lexsort((rank[shared], -self.weight[shared], self.document[shared]))]
+        order = shared[np.argsort(self.document[shared], kind="stable")]
         self.terms, self.cuts = rank[order], np.searchsorted(self.document[order], np.arange(len(documents) + 1))
 
     def scores(self, document: int, count: int) -> np.ndarray:
-        """BM25 score of all documents for the heaviest terms of one."""
-        terms = self.terms[self.cuts[document] : self.cuts[document + 1]][:QUERY_TERMS]
+        """BM25 score of all documents for the terms of one."""
+        terms = self.terms[self.cuts[document] : self.cuts[document + 1]]
         if not len(terms):
             return np.zeros(count)
         at = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms.tolist()])
