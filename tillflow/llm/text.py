@@ -57,7 +57,8 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = 1 <<
         row = stop
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts (large strings without nulls), and where each text starts, with the end."""
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if texts.buffers()[2] is None or bounds[-1] == bounds[0]:
         return np.zeros(0, np.uint8), bounds - bounds[0]
@@ -66,7 +67,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Folded bytes of all texts, byte start and end of each word in them, and each row's first word."""
-    data, bounds = _bytes_of(texts)
+    data, bounds = bytes_of(texts)
     data = data | (((data - np.uint8(65)) < 26).astype(np.uint8) << np.uint8(5))
     inside = ~((data == 32) | ((data - np.uint8(9)) < 5))
     edge = np.zeros(len(data) + 1, bool)
