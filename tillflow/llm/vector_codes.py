@@ -26,11 +26,6 @@ PARTS, ENTRIES, ROUNDS = 4, 256, 4
 _LEAVES = 2048
 
 
-def _distances(parts: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """Squared distance of every part to every entry in some dimensions; exact for whole numbers."""
-    return (parts**2).sum(axis=1)[:, None] - 2 * (parts @ entries.T) + (entries**2).sum(axis=1)
-
-
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest entry of each part, the first on a tie, and its squared distance.
 
@@ -40,25 +35,29 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
     largest = max(np.abs(parts).max(initial=0), np.abs(entries).max(initial=0))
     if 4 * width * float(largest) ** 2 < 2**53:  # doubles hold all sums exactly, and multiply faster
         parts, entries = parts.astype(np.float64), entries.astype(np.float64)
-    code, distance = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    #: first dimension in which a row differs from the one before
-    branch = np.append((parts[1:] != parts[:-1]).argmax(axis=1), 0)
-    open_nodes = [(0, count, 0, np.zeros(len(entries), entries.dtype))] if count else []
+    # a squared distance is the entry's square less twice the product, plus the part's own square, which is the same for all entries
+    twice = np.ascontiguousarray(-2 * entries.T)
+    squares = np.vstack([np.zeros_like(entries[:, :1]).T, np.cumsum(entries.T**2, axis=0)])  # of the dimensions before each
+    code, distance = np.zeros(count, np.int64), (parts**2).sum(axis=1).astype(np.int64)
+    branch = np.append((parts[1:] != parts[:-1]).argmax(axis=1), 0)  # first dimension in which the next row differs
+    open_nodes = [(0, count, 0, squares[0])] if count else []
     while open_nodes:
         first, stop, depth, above = open_nodes.pop()
         # up to the fork all rows of the node agree
-        fork = int(branch[first : stop - 1].min(initial=width))
-        above = above + _distances(parts[first : first + 1, depth:fork], entries[:, depth:fork])[0]
-        children = np.append(first, first + 1 + np.flatnonzero(branch[first : stop - 1] == fork))
-        ends = np.append(children[1:], stop)
-        leaves = children[ends - children == 1]
+        apart = branch[first : stop - 1]
+        fork = int(apart.min(initial=width))
+        above = above + parts[first, depth:fork] @ twice[depth:fork] + (squares[fork] - squares[depth])
+        children = np.concatenate(([first], first + 1 + np.flatnonzero(apart == fork), [stop]))
+        sizes = np.diff(children)
+        leaves = children[:-1][sizes == 1]
+        rest = above + (squares[width] - squares[fork])
         for start in range(0, len(leaves), _LEAVES):
             some = leaves[start : start + _LEAVES]
-            sums = above + _distances(parts[some, fork:], entries[:, fork:])
+            sums = parts[some, fork:] @ twice[fork:] + rest
             code[some] = sums.argmin(axis=1)
-            distance[some] = sums[np.arange(len(some)), code[some]]
-        forks = ends - children > 1
-        open_nodes += [(a, b, fork, above) for a, b in zip(children[forks].tolist(), ends[forks].tolist())]
+            distance[some] += sums.min(axis=1).astype(np.int64)
+        for child in np.flatnonzero(sizes > 1).tolist():
+            open_nodes.append((int(children[child]), int(children[child + 1]), fork, above))
     return code, distance
 
 
