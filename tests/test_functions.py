@@ -25,21 +25,21 @@ def _values(spark, rows, schema, expr):
 def test_strict_int_rejects_spaces_and_overflow(spark):
     got = _values(
         spark,
-        [("12",), (" 12",), ("+5",), ("-7",), ("2147483648",), ("N/A",), ("",), (None,), ("1.0",)],
+        [("12",), (" 12",), ("+5",), ("-7",), ("2147483648",), ("N/A",), ("",), (None,), ("1.0",), ("12\n",)],
         "t string",
         strict_int(F.col("t")),
     )
-    assert got == [12, None, 5, -7, None, None, None, None, None]
+    assert got == [12, None, 5, -7, None, None, None, None, None, None]
 
 
 def test_strict_double_rejects_nan_and_text(spark):
     got = _values(
         spark,
-        [("3.53",), ("0",), ("-1.5",), (".5",), ("1e3",), ("NaN",), ("Infinity",), ("N/A",), (" 1",)],
+        [("3.53",), ("0",), ("-1.5",), (".5",), ("1e3",), ("NaN",), ("Infinity",), ("N/A",), (" 1",), ("1\n",)],
         "t string",
         strict_double(F.col("t")),
     )
-    assert got == [3.53, 0.0, -1.5, 0.5, 1000.0, None, None, None, None]
+    assert got == [3.53, 0.0, -1.5, 0.5, 1000.0, None, None, None, None, None]
 
 
 def test_minute_timestamp_needs_a_real_minute(spark):

@@ -17,6 +17,7 @@ CASES = [
     (weblog.run_hits_by_status, weblog_sql.HITS_BY_STATUS_SQL),
     (weblog.run_map_reduce_rows, weblog_sql.MAP_REDUCE_DAILY_HITS_SQL),
     (weblog.run_archive_access_logs, weblog_sql.ARCHIVE_ACCESS_LOGS_SQL),
+    (weblog.run_web_visits, weblog_sql.WEB_VISITS_SQL),
     (words.run_word_count, weblog_sql.WORD_COUNT_SQL),
     (retail.run_top_city_by_sales, retail_sql.TOP_CITY_BY_SALES_SQL),
     (retail.run_top_products_by_profit, retail_sql.TOP_PRODUCTS_BY_PROFIT_SQL),
@@ -27,6 +28,8 @@ CASES = [
     (retail.run_update_region_by_customer, retail_sql.UPDATE_REGION_BY_CUSTOMER_SQL),
     (retail.run_delete_region_rows, retail_sql.DELETE_REGION_ROWS_SQL),
     (retail.run_dedupe_order_rows, retail_sql.DEDUPE_ORDER_ROWS_SQL),
+    (retail.run_unify_customer_names, retail_sql.UNIFY_CUSTOMER_NAMES_SQL),
+    (retail.run_customer_retention, retail_sql.CUSTOMER_RETENTION_SQL),
     (retail.run_postal_code_to_int, retail_sql.POSTAL_CODE_TO_INT_SQL),
     (retail.run_orders_by_date_partitions, retail_sql.ORDERS_BY_DATE_PARTITIONS_SQL),
     (retail.run_drop_order_partition, retail_sql.DROP_ORDER_PARTITION_SQL),
@@ -35,12 +38,14 @@ CASES = [
     (ml.run_labeled_features, retail_sql.LABELED_FEATURES_SQL),
     (ml.run_fit_sales_on_quantity, retail_sql.FIT_SALES_ON_QUANTITY_SQL),
     (ml.run_fit_sales_on_quantity_with_intercept, retail_sql.FIT_SALES_ON_QUANTITY_WITH_INTERCEPT_SQL),
+    (ml.run_sales_fit_by_day, retail_sql.SALES_FIT_BY_DAY_SQL),
     (ml.run_predict_sales, retail_sql.PREDICT_SALES_SQL),
     (movies.run_explode_genres, movies_sql.EXPLODE_GENRES_SQL),
     (movies.run_avg_rating_by_genre, movies_sql.AVG_RATING_BY_GENRE_SQL),
     (movies.run_has_passed, movies_sql.HAS_PASSED_SQL),
     (movies.run_has_passed_complex, movies_sql.HAS_PASSED_COMPLEX_SQL),
     (movies.run_example_avg, movies_sql.EXAMPLE_AVG_SQL),
+    (movies.run_rating_batch_report, movies_sql.RATING_BATCH_REPORT_SQL),
     (movies.run_is_accepted, movies_sql.IS_ACCEPTED_SQL),
     (movies.run_number_duplicate_ratings, movies_sql.NUMBER_DUPLICATE_RATINGS_SQL),
     (movies.run_remap_orphan_ratings, movies_sql.REMAP_ORPHAN_RATINGS_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_bag, duckdb_rows
-from tillflow.plans import pos
+from tillflow.plans import audit, pos, products
 from tillflow.plans.sql import pos as sql
 
 CASES = [
@@ -24,6 +24,8 @@ CASES = [
     (pos.run_late_arrivals, sql.LATE_ARRIVALS_SQL, ()),
     (pos.run_store_open_dates, sql.STORE_OPEN_DATES_SQL, ()),
     (pos.run_extend_product_dimension, sql.ASSIGN_PRODUCT_IDS_SQL, ()),
+    (products.run_grow_product_register, sql.PRODUCT_REGISTER_SQL, ()),
+    (audit.run_cashier_voids, sql.CASHIER_VOIDS_SQL, ()),
     (pos.run_last_week_sales, sql.LAST_WEEK_SALES_SQL, ()),
 ]
 

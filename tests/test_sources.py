@@ -13,7 +13,6 @@ from tillflow.sources.text import (
     read_delimited,
     read_delimited_nested,
     read_json_lines,
-    read_nested_json,
     write_delimited,
     write_json_lines,
 )
@@ -44,17 +43,6 @@ def test_json_lines_omit_nulls_and_ignore_extra_fields(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [(1, None), (2, 3.5)]
 
 
-def test_relaxed_nested_json(spark, tmp_path):
-    path = tmp_path / "books.json"
-    # made-up book reviews for the test
-    path.write_text('[{author: "Ann", title: "T1", reviews: [{name: "x", stars: 4}, {name: "y", stars: 5}]},\n'
-                    ' {author: "Bo", title: "T2", reviews: []}]')
-    schema = "author string, title string, reviews array<struct<name:string, stars:int>>"
-    df = read_nested_json(spark, str(path), schema, relaxed=True)
-    got = {r.author: [(x.name, x.stars) for x in r.reviews] for r in df.collect()}
-    assert got == {"Ann": [("x", 4), ("y", 5)], "Bo": []}
-
-
 def test_lines_to_table_types_by_position(spark):
     lines = spark.createDataFrame([("1|Ann|3.5",), ("x|Bo|",), ("2|Cy",)], "value string")
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.ids import store_lane_id, transaction_id
 from tillflow.functions.parsing import date_key
-from tillflow.functions.sql import has_passed_sql, register_functions
+from tillflow.functions.sql import register_functions
 from tillflow.functions.udf import age_group
-from tillflow.operators.views import sql_over_views
+from tillflow.operators.views import sql_over_views, sql_steps
 from tillflow.plans.generate import generate_regression_data, generate_wide_table
 
 
@@ -31,15 +31,28 @@ def test_registered_functions_match_column_builders(spark):
     assert via_sql == via_cols
 
 
-def test_sql_table_function_and_aggregate_text(spark):
+def test_sql_table_function(spark):
     register_functions(spark)
     rows = spark.sql("SELECT * FROM VALUES ('7|1,2,2'), ('8|3,') AS v(t), LATERAL flat_trans(v.t)").collect()
     assert sorted((r.trans_id, r.product_id) for r in rows) == [(7, 1), (7, 2), (7, 2), (8, 3)]
     accepted = spark.sql("SELECT is_accepted(array(7.5D, 7.5D, 7.0D, 5.5D), 6.0D, 6.5D) AS a").first().a
     assert accepted is False
-    scores = spark.createDataFrame([(1, 4.5), (1, 6.5), (2, 7.0), (2, None)], "g int, s double")
-    got = dict(sql_over_views(spark, f"SELECT g, {has_passed_sql('s', 6.0, 5.0)} AS r FROM {{src}} GROUP BY g", src=scores).collect())
-    assert got == {1: "NO", 2: "NULL"}
+
+
+def test_group_functions_are_found_by_later_sessions(spark):
+    register_functions(spark, temporary=False)
+    scores = spark.createDataFrame([(1, 4.5), (1, 6.5), (2, 7.0), (2, None), (3, None), (4, 8.0)], "g int, s double")
+    scores.createOrReplaceGlobalTempView("scores")
+    query = """SELECT g, has_passed(min(s), avg(s), count_if(s IS NULL), 6.0, 5.0), has_passed_complex(min(s), avg(s), 6.0, 5.0), example_avg(sum(s), count(s))
+               FROM global_temp.scores GROUP BY g"""
+    found = {r[0]: tuple(r)[1:] for r in spark.newSession().sql(query).collect()}
+    assert found == {1: ("NO", "NO", 5.5), 2: ("NULL", "YES", 7.0), 3: (None, None, None), 4: ("YES", "YES", 8.0)}
+
+
+def test_steps_give_names_to_new_frames(spark):
+    steps = [("all", "SELECT count(*) AS n FROM {items}"), ("items", "SELECT * FROM {items} WHERE id < :most"), ("kept", "SELECT count(*) AS n FROM {items}"),
+             ("both", "SELECT a.n, k.n AS kept FROM {all} a CROSS JOIN {kept} k")]
+    assert tuple(sql_steps(spark, steps, {"most": 3}, items=spark.range(10)).first()) == (10, 3)
 
 
 def test_date_key(spark):

@@ -55,6 +55,8 @@ def test_partition_writes_leave_other_partitions(spark):
     assert sorted(map(tuple, spark.table(name).collect())) == [(2, "tue"), (4, "wed"), (9, "mon")]
     rewrite_table(spark, name, lambda df: df.where("v > 3"))
     assert sorted(map(tuple, spark.table(name).collect())) == [(4, "wed"), (9, "mon")]
+    rewrite_table(spark, name, lambda df: df.selectExpr("cast(v AS string) AS v", "day"))
+    assert sorted(map(tuple, spark.table(name).collect())) == [("4", "wed"), ("9", "mon")]
 
 
 def test_null_marker_as_text_survives(spark, tmp_path):

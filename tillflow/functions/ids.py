@@ -29,7 +29,7 @@ def transaction_id(day: Column, store_id: Column, lane: Column, trans_seq: Colum
     """
     day_text = F.regexp_replace(F.substring(day.cast("string"), 1, 10), "-", "")
     fits = (
-        day_text.rlike(r"^[0-9]{8}$")
+        day_text.rlike(r"^[0-9]{8}\z")
         & store_id.between(0, 99_999)
         & lane.between(0, 99)
         & trans_seq.between(0, 9_999)

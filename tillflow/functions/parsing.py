@@ -3,6 +3,7 @@
 Spark's casts are forgiving (they trim spaces, accept ``NaN``); till logs and
 CSV exports need the opposite: a field is a value only if it is written
 exactly as one.  Each helper returns NULL for text that does not qualify.
+Patterns end in ``\\z``, as ``$`` would let a line break follow.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-MINUTE_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+MINUTE_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strict_int(text: Column) -> Column:
@@ -21,11 +22,6 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
-def strict_long(text: Column) -> Column:
-    """Optional sign and decimal digits within the 64-bit range, else NULL."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-
-
 def strict_double(text: Column) -> Column:
     """A plain decimal or scientific number, else NULL (no NaN, no Infinity)."""
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
@@ -43,7 +39,7 @@ def two_layout_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd``, else ``dd-MMM-yy`` (any case, ``yy`` as 20yy), else NULL."""
     iso = F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
     short = F.when(
-        text.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}$"),
+        text.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\z"),
         F.try_to_date(text, "dd-MMM-yy"),
     )
     return F.coalesce(iso, short)

@@ -1,10 +1,14 @@
-"""Make the scalar and table functions callable from SQL.
+"""Make the library's functions callable by name from SQL.
 
 ``register_functions`` defines them as SQL functions (bodies are SQL
-expressions, so the optimizer inlines them and nothing runs in Python).
-Spark cannot define an aggregate as a SQL function; the pass/fail
-aggregates are offered as SQL expression text instead, which keeps their
-partial aggregation.
+expressions, so the optimizer inlines them and nothing runs in Python).  The
+pass/fail and mean rules judge a group of scores by its aggregates::
+
+    SELECT movie_id, has_passed(min(rating), avg(rating), count_if(rating IS NULL), 1.0, 3.0)
+    FROM ratings GROUP BY movie_id
+
+Spark combines these aggregates before the shuffle, so that a group of any size
+costs no task more than another.
 """
 
 from __future__ import annotations
@@ -27,12 +31,27 @@ FUNCTIONS = {
         concat(lpad(replace(store, '-', ''), greatest(length(replace(store, '-', '')), 5), '0'),
                lpad(CAST(lane AS STRING), greatest(length(CAST(lane AS STRING)), 2), '0'))""",
     "transaction_id": """(day STRING, store_id BIGINT, lane INT, trans_seq INT) RETURNS BIGINT RETURN
-        CASE WHEN regexp_replace(substring(day, 1, 10), '-', '') RLIKE '^[0-9]{8}$'
+        CASE WHEN regexp_replace(substring(day, 1, 10), '-', '') RLIKE r'^[0-9]{8}\\z'
                   AND store_id BETWEEN 0 AND 99999 AND lane BETWEEN 0 AND 99 AND trans_seq BETWEEN 0 AND 9999
              THEN try_cast(concat(regexp_replace(substring(day, 1, 10), '-', ''), lpad(CAST(store_id AS STRING), 5, '0'),
                                   lpad(CAST(lane AS STRING), 2, '0'), lpad(CAST(trans_seq AS STRING), 4, '0')) AS BIGINT) END""",
 }
 
+#: Judge a group of scores: its lowest, its mean and how many are missing.
+GROUP_FUNCTIONS = {
+    "has_passed": """(lowest DOUBLE, mean DOUBLE, missing BIGINT, min_each DOUBLE, min_avg DOUBLE) RETURNS STRING RETURN
+        CASE WHEN lowest IS NULL THEN NULL
+             WHEN lowest < min_each OR mean < min_avg THEN 'NO'
+             WHEN missing > 0 THEN 'NULL'
+             ELSE 'YES' END""",
+    "has_passed_complex": """(lowest DOUBLE, mean DOUBLE, min_each DOUBLE, min_avg DOUBLE) RETURNS STRING RETURN
+        CASE WHEN lowest IS NULL THEN NULL
+             WHEN lowest < min_each OR mean < min_avg THEN 'NO'
+             ELSE 'YES' END""",
+    "example_avg": """(total DOUBLE, scores BIGINT) RETURNS DOUBLE RETURN
+        CASE WHEN scores > 0 THEN total / scores END""",
+}
+
 TABLE_FUNCTIONS = {
     "flat_trans": """(t STRING) RETURNS TABLE (trans_id BIGINT, product_id BIGINT) RETURN
         SELECT CAST(split_part(t, '|', 1) AS BIGINT), CAST(p AS BIGINT)
@@ -40,25 +59,15 @@ TABLE_FUNCTIONS = {
 }
 
 
-def register_functions(spark: SparkSession, temporary: bool = True) -> list[str]:
-    """Define the functions in the session (or, with ``temporary=False``, in the catalog)."""
-    kind = "TEMPORARY FUNCTION" if temporary else "FUNCTION"
-    for name, body in {**FUNCTIONS, **TABLE_FUNCTIONS}.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {name}{body}")
-    return sorted([*FUNCTIONS, *TABLE_FUNCTIONS])
+def register_functions(spark: SparkSession, temporary: bool = True, database: str | None = None) -> list[str]:
+    """Define the functions for this session or, with ``temporary=False``, in the catalog.
 
-
-def has_passed_sql(score: str, min_each: float, min_avg: float) -> str:
-    """SQL aggregate expression text for the pass/fail rule (see ``aggregates.has_passed``)."""
-    return (
-        f"CASE WHEN count({score}) = 0 THEN NULL "
-        f"WHEN min({score}) < {min_each} OR avg({score}) < {min_avg} THEN 'NO' "
-        f"WHEN count(1) > count({score}) THEN 'NULL' ELSE 'YES' END"
-    )
-
-
-def has_passed_complex_sql(score: str, min_each: float, min_avg: float) -> str:
-    return (
-        f"CASE WHEN count({score}) = 0 THEN NULL "
-        f"WHEN min({score}) < {min_each} OR avg({score}) < {min_avg} THEN 'NO' ELSE 'YES' END"
-    )
+    Functions in the catalog are found by all later sessions, by their plain name in
+    the current database and as ``database.name`` elsewhere.
+    """
+    functions = {**FUNCTIONS, **GROUP_FUNCTIONS, **TABLE_FUNCTIONS}
+    kind = "TEMPORARY FUNCTION" if temporary else "FUNCTION"
+    prefix = f"{database}." if database else ""
+    for name, body in functions.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name}{body}")
+    return sorted(functions)

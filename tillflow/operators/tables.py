@@ -1,24 +1,22 @@
-"""File-backed tables: staged rewrites, partition upkeep, dynamic partition overwrite.
+"""File-backed tables: whole rewrites, literal rows, partition upkeep, dynamic partition overwrite.
 
 Tables live in a work database whose location is below the session's shared
 checkpoint root, so every executor can read them and no table depends on a
 machine-local folder.  Spark cannot ``UPDATE`` or ``DELETE`` Parquet tables,
-and overwriting a table it is reading fails (or, on a bare path, deletes the
-source first).  Every in-place change here therefore writes a complete,
-durable staging copy first and replaces the table only from that copy; the
-staging copy is removed only after the replacement has succeeded.  Changes
-are single-writer.
+so a change writes the table's next version completely and then puts it in
+place.  Changes are single-writer.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tillflow.session import checkpoint_root, session_conf
+from tillflow.session import checkpoint_root, new_work_dir, session_conf
 from tillflow.sources.files import delete_path
 
 WORK_DATABASE = "tillflow_work"
@@ -79,26 +77,52 @@ def rewrite_table(
 ) -> None:
     """Replace table ``name`` by ``transform(current rows)``.
 
-    The result is first written completely to a staging folder; only then is
-    the table overwritten from that copy, and only then is the copy removed.
-    If the overwrite fails, the staging copy still holds the new version.
+    The new version is written to a folder of its own; then the catalog points
+    the table there, in one step.  Readers see the old version or the new one,
+    and a write that fails leaves the old one in place.  Its files stay for
+    readers that are still at work on them.
 
-    When the result's column types differ from the table's (a retype),
-    Parquet tables cannot be altered in place: a new table is built from the
-    staging copy and swapped in under the old name.
+    Two kinds of change take more than one step.  A partitioned table is
+    overwritten from the finished copy, as each of its partitions has a folder of
+    its own.  When columns change, a new table takes over the name, and the old one is
+    dropped last.
     """
     current = spark.table(name)
     partition_cols = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     result = transform(current)
-    staging, staged = _stage(result, partition_cols)
-    if [f.dataType for f in staged.schema.fields] == [f.dataType for f in current.schema.fields]:
+    if {f.name: f.dataType for f in result.schema} != {f.name: f.dataType for f in current.schema}:
+        version, old = new_work_dir(spark, "versions"), f"{name}_old_{uuid.uuid4().hex[:8]}"
+        result.write.partitionBy(*partition_cols).parquet(version)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in result.schema)
+        partitioned = f"PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION '{version}'")
+        if partition_cols:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"DROP TABLE {old}")
+    elif partition_cols:
+        staging, staged = _stage(result, partition_cols)
         _overwrite(staged.select(*current.columns), name, "static")
+        delete_path(spark, staging)
     else:
-        replacement = f"{name}_retyped_{uuid.uuid4().hex[:8]}"
-        save_table(staged, replacement, partition_cols)
-        spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"ALTER TABLE {replacement} RENAME TO {name}")
-    delete_path(spark, staging)
+        version = new_work_dir(spark, "versions")
+        result.select(*current.columns).write.parquet(version)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+
+
+def insert_values(spark: SparkSession, name: str, rows: Sequence[Mapping[str, object]]) -> None:
+    """Append literal rows, given as ``{column: value}`` with the same columns in each.
+
+    Values may be lists, dicts (for maps) and tuples (for structs).  Columns that the
+    rows don't name get the table's default, or NULL if it has none.
+    """
+    types = {f.name: f.dataType for f in spark.table(name).schema}
+    named = list(rows[0])
+    schema = StructType([StructField(c, types[c]) for c in named])
+    literal = spark.createDataFrame([tuple(row[c] for c in named) for row in rows], schema)
+    columns = ", ".join(f"`{c}`" for c in named)
+    spark.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {{literal}}", literal=literal)
 
 
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
@@ -151,6 +175,25 @@ def add_partition(spark: SparkSession, name: str, column: str, value: str, locat
     spark.sql(
         f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({_spec(column, value)}) LOCATION '{location}'"
     )
+    spark.catalog.refreshTable(name)
+
+
+def partition_values(spark: SparkSession, name: str) -> list[str]:
+    """Values of the partitions that the table ``name``, partitioned by one column, knows."""
+    rows = spark.sql(f"SHOW PARTITIONS {name}").select(F.url_decode(F.substring_index("partition", "=", -1))).collect()
+    return sorted(r[0] for r in rows)
+
+
+def find_partitions(spark: SparkSession, name: str) -> list[str]:
+    """Make the table show all partition folders that others wrote below its own; return the values found.
+
+    Only the catalog changes: files are neither read nor moved, and partitions
+    known before stay as they are.
+    """
+    known = set(partition_values(spark, name))
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return [value for value in partition_values(spark, name) if value not in known]
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:

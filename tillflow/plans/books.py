@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillflow.session import new_work_dir
+from tillflow.sources.documents import load_documents
 from tillflow.sources.tables import read_table
 
+_REVIEW = StructType().add("name", "string").add("stars", "integer")
+BOOK_SCHEMA = StructType().add("book_id", "long").add("author", "string").add("title", "string").add("published", "integer")
+BOOK_SCHEMA = BOOK_SCHEMA.add("reviews", ArrayType(_REVIEW))
 BOOK_COLUMNS = ["book_id", "author", "title", "published"]
 
 
@@ -35,3 +40,8 @@ def run_flatten_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = spark.read.parquet(f"{folder}/flat")
     nest_reviews(books.select(*BOOK_COLUMNS).dropDuplicates(), flat).write.parquet(f"{folder}/nested")
     return flat
+
+
+def read_book_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Books from loosely written JSON files; damaged documents are kept aside in ``out_dir``."""
+    return load_documents(spark, path, BOOK_SCHEMA, out_dir or new_work_dir(spark, "book_files"))

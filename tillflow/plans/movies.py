@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import example_avg, has_passed, has_passed_complex, is_accepted_group
+from tillflow.functions.sql import register_functions
 from tillflow.operators import quality, tables as tb
 from tillflow.operators.changes import apply_changes
 from tillflow.operators.dedupe import number_duplicates
+from tillflow.operators.views import sql_over_views
 from tillflow.session import new_work_dir
 from tillflow.sources.tables import read_table
 from tillflow.sources.text import read_delimited, write_delimited
@@ -407,6 +409,26 @@ def run_movie_quality_report(spark: SparkSession, tables_dir: str, batch: str =
     )
 
 
+#: Asked with the functions that ``functions.sql.register_functions`` defines.
+BATCH_REPORT = """
+    WITH judged AS (
+        SELECT batch_id, movie_id,
+               has_passed(min(rating), avg(rating), count_if(rating IS NULL), :min_each, :min_avg) AS result,
+               has_passed_complex(min(rating), avg(rating), :min_each, :min_avg) AS complex_result,
+               example_avg(sum(rating), count(rating)) AS mean
+        FROM {ratings} WHERE movie_id IS NOT NULL GROUP BY batch_id, movie_id)
+    SELECT batch_id, count(*) AS movies, count_if(result = 'YES') AS passed, count_if(result = 'NO') AS failed,
+           count_if(result = 'NULL') AS incomplete, count_if(result IS NULL) AS unrated,
+           count_if(complex_result = 'YES') AS passed_complex, avg(mean) AS avg_rating
+    FROM judged GROUP BY batch_id"""
+
+
+def run_rating_batch_report(spark: SparkSession, tables_dir: str, min_each: float = 1.0, min_avg: float = 3.0) -> DataFrame:
+    """How many movies of each load batch pass, asked in SQL with the functions stored in the catalog."""
+    register_functions(spark, temporary=False)
+    return sql_over_views(spark, BATCH_REPORT, {"min_each": min_each, "min_avg": min_avg}, ratings=_ratings(spark, tables_dir))
+
+
 def _stage_and_target(spark: SparkSession, df: DataFrame, batch: str, stem: str) -> tuple[str, str]:
     stage = tb.new_table_name(spark, f"{stem}_stage")
     target = tb.new_table_name(spark, f"{stem}_target")

@@ -502,16 +502,6 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     writer.partitionBy("file_day").parquet(path)
 
 
-def rerun_fact_dates(fact: DataFrame, path: str, dates: list[str]) -> None:
-    """Recompute-and-replace: write the fact rows of ``dates`` over a stored fact.
-
-    Only the partitions of those dates that have rows are replaced; a date
-    with no rows keeps whatever it held, so callers that must empty such a
-    date drop its partition as well (see :func:`replace_fact_dates`).
-    """
-    write_fact(fact.filter(F.col("tx_date").isin(dates)), path)
-
-
 def replace_fact_dates(spark: SparkSession, fact: DataFrame, path: str, dates: list[str]) -> None:
     """Make the stored fact hold exactly ``fact``'s rows for each of ``dates``.
 

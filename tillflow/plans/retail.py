@@ -9,12 +9,12 @@ rewrites and partition commands (:mod:`tillflow.operators.tables`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.parsing import strict_int
 from tillflow.operators import tables as tb
-from tillflow.session import new_work_dir
+from tillflow.session import new_work_dir, reliable_checkpoint
 from tillflow.sources.tables import read_table
 
 ORDER_COLUMNS = [
@@ -89,6 +89,24 @@ def quantity_by_product(orders: DataFrame) -> DataFrame:
     return orders.groupBy("product_name").agg(F.sum("quantity").cast("bigint").alias("qty"))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Customers and sales by month of the first order (``cohort``) and months since then.
+
+    Copies of a line count once.  Lines are summed per customer and month first.
+    """
+    lines = orders.select(*ORDER_COLUMNS).dropDuplicates().select("customer_id", "sales", F.substring(order_day(F.col("order_date")), 1, 7).alias("month"))
+    months = lines.where("month IS NOT NULL").groupBy("customer_id", "month").agg(F.sum("sales").alias("sales"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    months = months.withColumn("cohort", first).withColumn("number", number)
+    cohorts = months.groupBy("cohort", "number").agg(F.count("*").alias("customers"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
+    start = Window.partitionBy("cohort").orderBy("number")  # one row per month
+    return cohorts.select(
+        "cohort", (F.col("number") - F.first("number").over(start)).alias("months_later"), "customers",
+        F.first("customers").over(start).alias("cohort_size"), "sales",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Order-table upkeep
 # ---------------------------------------------------------------------------
@@ -97,10 +115,10 @@ def quantity_by_product(orders: DataFrame) -> DataFrame:
 def order_day(order_date: Column) -> Column:
     """``MM/dd/yyyy``, else ``yyyy-MM-dd``, as ``yyyy-MM-dd`` text; NULL if neither."""
     us = F.when(
-        order_date.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(order_date, "MM/dd/yyyy")
+        order_date.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(order_date, "MM/dd/yyyy")
     )
     iso = F.when(
-        order_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(order_date, "yyyy-MM-dd")
+        order_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(order_date, "yyyy-MM-dd")
     )
     return F.date_format(F.coalesce(us, iso), "yyyy-MM-dd")
 
@@ -137,6 +155,36 @@ def reassign_region(orders: DataFrame, customer_name: Column | str, region: str)
     )
 
 
+def usual_names(orders: DataFrame) -> DataFrame:
+    """``(customer_id, usual_name)`` of the customers whose name is written in several ways.
+
+    The usual name is on most of the customer's rows; on a tie it is the first in byte order.
+    """
+    spellings = orders.where("customer_name IS NOT NULL").groupBy("customer_id", "customer_name").agg(F.count("*").alias("rows"))
+    usual = F.min(F.struct(-F.col("rows"), F.col("customer_name").alias("name")))["name"]
+    names = spellings.groupBy("customer_id").agg(usual.alias("usual_name"), F.count("*").alias("spellings"))
+    return names.where("spellings > 1").drop("spellings")
+
+
+def unify_names(spark: SparkSession, name: str) -> int:
+    """Give every customer of the stored order table ``name`` one spelling; returns how many had several.
+
+    If none had, the table isn't written again.
+    """
+    usual = reliable_checkpoint(usual_names(spark.table(name)))
+    changed = usual.count()
+    if changed:
+        renamed = {"customer_name": F.coalesce("usual_name", "customer_name")}
+        tb.rewrite_table(spark, name, lambda df: df.join(usual, "customer_id", "left").withColumns(renamed).select(*df.columns))
+    return changed
+
+
+def order_days(spark: SparkSession, name: str, arrived: list[str]) -> DataFrame:
+    """Lines and sales per day of a table partitioned by ``order_day``, and whether the day is among ``arrived``."""
+    days = spark.table(name).groupBy("order_day").agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+    return days.select("order_day", F.col("order_day").isin(arrived).alias("arrived"), "lines", "sales")
+
+
 def drop_header_rows(df: DataFrame, column: str, label: str) -> DataFrame:
     """Remove header lines loaded as data (``column`` exactly ``label``); NULLs stay."""
     return tb.delete_where(df, F.col(column) == label)
@@ -173,6 +221,10 @@ def run_quantity_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quantity_by_product(_orders(spark, tables_dir))
 
 
+def run_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(_orders(spark, tables_dir))
+
+
 def run_drop_return_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite a working copy of the returns table without its header rows."""
     name = working_copy(spark, read_table(spark, tables_dir, "order_returns"), "order_returns")
@@ -201,6 +253,12 @@ def run_dedupe_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def run_unify_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    name = working_copy(spark, _orders(spark, tables_dir), "retail_orders")
+    unify_names(spark, name)
+    return spark.table(name)
+
+
 def run_postal_code_to_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = working_copy(spark, _orders(spark, tables_dir), "retail_orders")
     tb.rewrite_table(

@@ -91,3 +91,14 @@ SELECT movie_id, title, genres FROM ok WHERE op IN ('I', 'U')"""
 
 MOVIES_CSV_ROUND_TRIP_SQL = """SELECT movie_id, title, genres, batch_id FROM movies"""
 
+
+
+RATING_BATCH_REPORT_SQL = """
+WITH judged AS (
+  SELECT batch_id, movie_id, avg(rating) AS mean, count(rating) < count(*) AS gaps,
+         CASE WHEN count(rating) > 0 THEN min(rating) >= 1.0 AND avg(rating) >= 3.0 END AS good
+  FROM movie_ratings WHERE movie_id IS NOT NULL GROUP BY ALL)
+SELECT batch_id, count(*) AS movies, count(*) FILTER (WHERE good AND NOT gaps) AS passed, count(*) FILTER (WHERE NOT good) AS failed,
+       count(*) FILTER (WHERE good AND gaps) AS incomplete, count(*) FILTER (WHERE good IS NULL) AS unrated,
+       count(*) FILTER (WHERE good) AS passed_complex, avg(mean) AS avg_rating
+FROM judged GROUP BY batch_id"""

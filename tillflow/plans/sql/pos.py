@@ -236,3 +236,22 @@ SELECT ids.product_id, w.product_code,
        count(*) AS lines
 FROM week w LEFT JOIN ids ON w.product_code = ids.product_code
 GROUP BY ids.product_id, w.product_code"""
+
+
+PRODUCT_REGISTER_SQL = f"""WITH {_SPLIT}, {_ITEMS},
+new_codes AS (SELECT product_code, min(substr(split_part(source_file, '/', 2), 1, 6)) AS first_month FROM items
+              WHERE product_code NOT IN (SELECT product_code FROM pos_product) GROUP BY product_code)
+SELECT product_id, product_code, NULL AS first_month FROM pos_product
+UNION ALL
+SELECT (SELECT coalesce(max(product_id), 0) FROM pos_product)
+       + row_number() OVER (ORDER BY first_month, encode(product_code)), product_code, first_month FROM new_codes"""
+
+CASHIER_VOIDS_SQL = f"""WITH {_SPLIT}, {_ITEMS}, {_SURVIVORS},
+added AS (SELECT store_num, emp_num, CAST(amount AS DECIMAL(18,2)) AS cents, addition_no <= removals AS gone
+          FROM numbered WHERE add_remove_flag = 1),
+stores AS (SELECT store_num, count(*) AS n, count(*) FILTER (WHERE gone) AS v FROM added GROUP BY ALL),
+cashiers AS (SELECT store_num, emp_num, count(*) AS n, count(*) FILTER (WHERE gone) AS v,
+                    coalesce(sum(cents) FILTER (WHERE gone), 0) AS amount FROM added GROUP BY ALL)
+SELECT store_num, emp_num, c.n AS additions, c.v AS voided, CAST(c.amount AS DECIMAL(18,2)) AS voided_amount,
+       c.v / c.n AS void_rate, s.v / s.n AS store_rate, c.v * s.n > 2 * s.v * c.n AS flagged
+FROM cashiers c JOIN stores s USING (store_num)"""

@@ -102,3 +102,26 @@ UNION ALL SELECT 'parquet_none', 'parquet_none', mean, pairs FROM r
 UNION ALL SELECT 'parquet_snappy', 'parquet_snappy', mean, pairs FROM r
 UNION ALL SELECT 'parquet_gzip', 'parquet_gzip', mean, pairs FROM r
 UNION ALL SELECT 'text', 'parquet_snappy', mean, pairs FROM r"""
+
+
+UNIFY_CUSTOMER_NAMES_SQL = """
+WITH spellings AS (SELECT customer_id, customer_name, count(*) AS n FROM retail_orders GROUP BY ALL),
+usual AS (SELECT customer_id, customer_name AS usual_name FROM spellings
+          QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, encode(customer_name)) = 1)
+SELECT o.* REPLACE (u.usual_name AS customer_name) FROM retail_orders o JOIN usual u ON o.customer_id = u.customer_id"""
+
+SALES_FIT_BY_DAY_SQL = f"""
+WITH days AS (SELECT order_day, count(*) AS n, sum(quantity * sales) AS xy, sum(quantity * quantity) AS xx
+              FROM ({ORDERS_BY_DATE_PARTITIONS_SQL}) WHERE sales IS NOT NULL GROUP BY order_day)
+SELECT order_day, CAST(sum(n) OVER w AS BIGINT) AS rows, sum(xy) OVER w / nullif(sum(xx) OVER w, 0) AS coefficient
+FROM days WINDOW w AS (ORDER BY order_day)"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM ({ORDERS_BY_DATE_PARTITIONS_SQL})),
+dated AS (SELECT customer_id, sales, substr(order_day, 1, 7) AS m,
+                 min(substr(order_day, 1, 7)) OVER (PARTITION BY customer_id) AS cohort FROM lines),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY cohort)
+SELECT cohort, 12 * (CAST(substr(m, 1, 4) AS INT) - CAST(substr(cohort, 1, 4) AS INT))
+               + CAST(substr(m, 6) AS INT) - CAST(substr(cohort, 6) AS INT) AS months_later,
+       count(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size, coalesce(sum(sales), 0) AS sales
+FROM dated JOIN sizes USING (cohort) GROUP BY cohort, m"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.scripts import map_reduce_rows, python_command, transform_rows
@@ -26,7 +26,7 @@ from tillflow.sources.tables import read_table
 # English month abbreviations in calendar order, as access logs write them.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-DAY_FORM = r"^[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}$"
+DAY_FORM = r"^[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}\z"
 
 
 def log_day(line: Column) -> Column:
@@ -46,14 +46,54 @@ def status_code(line: Column) -> Column:
     return F.when(code != "", code.cast("int"))
 
 
+def _month_number(day: Column) -> Column:
+    numbers = F.create_map(*[x for i, m in enumerate(MONTHS, start=1) for x in (F.lit(m), F.lit(f"{i:02d}"))])
+    return F.element_at(numbers, F.substring(day, 4, 3))
+
+
 def day_folder(day: Column) -> Column:
     """``dd/Mon/yyyy`` rewritten as ``yyyyMMdd`` (text rearrangement, no calendar check)."""
-    month_no = F.create_map(
-        *[x for i, m in enumerate(MONTHS, start=1) for x in (F.lit(m), F.lit(f"{i:02d}"))]
-    )
-    return F.concat(
-        F.substring(day, 8, 4), F.element_at(month_no, F.substring(day, 4, 3)), F.substring(day, 1, 2)
-    )
+    return F.concat(F.substring(day, 8, 4), _month_number(day), F.substring(day, 1, 2))
+
+
+#: Time of a request up to the day, its parts after that, and the zone's offset.
+REQUEST_TIME = DAY_FORM.removesuffix(r"\z") + r":([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]) ([+-])(0[0-9]|1[0-7]|18(?=00))([0-5][0-9])\z"
+#: Seconds without a request that end a visit.
+VISIT_BREAK = 1800
+
+
+def request_second(line: Column) -> Column:
+    """Seconds from 1970 in UTC to the time in the line's first square brackets; NULL if it isn't a real time."""
+    text = F.regexp_extract(line, r"^[^\[]*+\[([^\]]*+)\]", 1)
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, REQUEST_TIME, group).cast("int")
+
+    day = F.unix_date(F.try_to_date(F.concat_ws("-", F.substring(text, 8, 4), _month_number(text), F.substring(text, 1, 2)), "yyyy-MM-dd"))
+    offset = (part(6) * 3600 + part(7) * 60) * F.when(F.regexp_extract(text, REQUEST_TIME, 5) == "-", -1).otherwise(1)
+    return F.when(text.rlike(REQUEST_TIME), day * F.lit(86400).cast("bigint") + part(2) * 3600 + part(3) * 60 + part(4) - offset)
+
+
+def _utc_text(second: Column) -> Column:
+    rest = F.pmod(second, F.lit(86400)).cast("int")
+    day = F.date_from_unix_date(F.floor(second / 86400).cast("int"))
+    return F.format_string("%s %02d:%02d:%02d", day.cast("string"), (rest / 3600).cast("int"), (rest / 60 % 60).cast("int"), rest % 60)
+
+
+def web_visits(lines: DataFrame) -> DataFrame:
+    """Requests of one client without a break of more than half an hour, on all servers together.
+
+    Requests within one half hour of the clock always belong together, so they are
+    counted there first: a client then has a row per half hour, however busy it is.
+    """
+    requests = lines.select(client_address(F.col("line")).alias("client"), request_second(F.col("line")).alias("at"))
+    spans = requests.where("client <> '' AND at IS NOT NULL").groupBy("client", F.floor(F.col("at") / VISIT_BREAK).alias("span"))
+    spans = spans.agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("requests"))
+    order = Window.partitionBy("client").orderBy("span")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(order) > VISIT_BREAK, F.lit(True))
+    visits = spans.withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(order)).groupBy("client", "visit")
+    visits = visits.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"))
+    return visits.select("client", _utc_text(F.col("first")).alias("started"), _utc_text(F.col("last")).alias("ended"), "requests")
 
 
 def daily_hits(lines: DataFrame) -> DataFrame:
@@ -198,3 +238,7 @@ def run_transform_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["row_id", "order_id", "order_date"],
         "row_id BIGINT, order_id STRING, order_day STRING",
     )
+
+
+def run_web_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_visits(read_table(spark, tables_dir, "access_log"))

@@ -16,11 +16,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hadoop_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively remove ``path`` (a folder this library created)."""
     fs, p = _fs_and_path(spark, path)

@@ -10,11 +10,6 @@ from pyspark.sql import types as T
 NULL_TOKEN = "\\N"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, column ``value``."""
-    return spark.read.text(path)
-
-
 # Texts that could be taken for the NULL marker: backslashes and an N.
 _MARKER = r"\\+N"
 
@@ -90,14 +85,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).json(path)
 
 
-def read_nested_json(spark: SparkSession, path: str, schema: T.StructType | str, relaxed: bool = False) -> DataFrame:
-    """A JSON array document (or JSON lines), optionally with unquoted field names."""
-    reader = spark.read.schema(schema).option("multiLine", True)
-    if relaxed:
-        reader = reader.option("allowUnquotedFieldNames", True).option("allowTrailingComma", True)
-    return reader.json(path)
-
-
 def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ",", column: str = "value") -> DataFrame:
     """Split each line on a literal ``sep`` and type fields by position (bad values NULL)."""
     fields = F.split(F.col(column), _regex_literal(sep), -1)
