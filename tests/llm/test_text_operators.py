@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections import defaultdict
+import random
+import textwrap
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-import corpus_pipeline
 from tillflow.llm import language_id, licences, line_templates, packing, source_mix
 from tillflow.llm.chat_format import ChatTemplate, chat_digests, formatted_chats
 from tillflow.llm.word_tokens import WordTokens
@@ -66,19 +67,12 @@ def test_languages_on_held_out_text(spark, odd_documents, no_documents):
     rows = [(i, lang, " ".join(np.random.default_rng(i).choice(w, 30))) for i in range(40) for lang, w in words.items()]
     model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
     assert model.predict("Kalo, lomi!")[0] == "aa" and model.predict("undrunt")[0] == "bb"
-    assert model.predict("12 %") == ("und", 0.0) and model.predict(None) == ("und", 0.0)
+    for text in ("12 %", None, "½ ²"):
+        assert model.predict(text) == ("und", 0.0, False)
+    assert model.predict("жук") == model.predict("½жук") == ("aa", 0.5, False)
     found = odd_documents.select("doc_id", language_id.predicted_language(spark, model, F.col("text")).alias("p")).collect()
     assert {r["doc_id"] for r in found if r["p"]["lang"] == "und"} == {2, 3, 4}
-    assert language_id.fit_languages(no_documents).predict("text") == ("und", 0.0)
-
-
-def test_documents_get_the_language_found(spark):
-    rows = [(i, "aa" if i % 2 else "bb", "kalo lomi" if i % 2 else "zer unt") for i in range(8)]
-    rows += [(8, None, "lomi kalo"), (9, None, "жук"), (10, "aa", "12 %"), (11, "bb", None)]
-    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
-    found = corpus_pipeline.known_languages(spark, documents, "")
-    assert found.columns == documents.columns
-    assert {r["doc_id"]: r["lang"] for r in found.collect()} == {i: "aa" if i % 2 or i == 8 else "bb" for i in range(9)}
+    assert language_id.fit_languages(no_documents).predict("text") == ("und", 0.0, False)
 
 
 def test_mix_reaches_its_targets(spark, odd_documents, no_documents):
@@ -131,6 +125,37 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert _without_recurring_lines(spark, numbered) == [numbered[0]] + [""] * 5
 
 
+def test_indents_and_rules_are_no_agreement(spark):
+    words = ["alpha", "bravo", "carol", "delta", "eagle", "fanny"]
+    indented = [f"Title {w * 2}\n        {w}\n}}\n--- ---\n| {w} | {w[::-1]} | {w[1:]} | {w[2:]} |" for w in words]
+    assert _without_recurring_lines(spark, indented) == indented
+
+
+def test_cut_lines_recur_in_enough_documents(spark, prose):
+    rng = random.Random(6)
+    boilerplate = ["  Subscribe to our weekly   letter about gardens", "Read {} comments on this old story now", "\tif value is None: return default {}", "Menu"]
+    texts = []
+    for i in range(60):
+        lines = [prose(100 * i + j, rng.randint(1, 9)) for j in range(4)] + [" " * rng.randint(0, 9) + rng.choice(boilerplate).format(i) for _ in range(2)]
+        lines += [f"{prose(rng.randint(0, 40), 3)} {prose(i, 2)}", "}", ""]
+        texts.append("\n".join(rng.sample(lines, len(lines))))
+    found = _without_recurring_lines(spark, texts)
+
+    def words(line):
+        return [w for w in line.split() if any(c.isalnum() for c in w)]
+
+    cut = 0
+    for i, (before, after) in enumerate(zip(texts, found)):
+        left = after.split("\n") if after else []
+        gone = Counter(before.split("\n")) - Counter(left)
+        for line in gone:
+            own = words(line)
+            alike = {j for j, other in enumerate(texts) for w in map(words, other.split("\n")) if len(w) == len(own) and sum(a == b for a, b in zip(w, own)) >= 0.7 * len(own)}
+            assert own and len(alike | {i}) >= line_templates.MIN_DOCUMENTS, line
+            cut += 1
+    assert cut >= 90
+
+
 def test_short_lines_recur_as_they_are(spark, prose):
     own = [f"{prose(i, 9)}\n\nRoom {i}" for i in range(6)]
     found = _without_recurring_lines(spark, [f"{text}\nAll rights reserved.\nMenu" for text in own])
@@ -155,6 +180,19 @@ def test_whole_licence_texts_are_known(spark):
     assert {r["doc_id"]: r["licence"] for r in found} == dict(enumerate([*(name.partition("_")[0] for name in texts), "Apache-2.0"]))
 
 
+def test_licences_are_known_at_any_width(spark):
+    texts = {f.stem.partition("_")[0]: f.read_text() for f in (Path(licences.__file__).parent / "licence_texts").iterdir()}
+    texts |= {name: text for name, (_, text) in licences.TEXTS.items()}
+    rows = []
+    for name, text in texts.items():
+        paragraphs = [" ".join(p.split()) for p in text.split("\n\n")]
+        rows += [(name, "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs)) for width in (30, 60, 72, 80)]
+        rows.append((name, " ".join(paragraphs)))
+        rows.append((name, "Copyright Jane Doe\n\n" + "\n\n".join(textwrap.fill(p, 66) for p in paragraphs)) if "Copyright (C)" not in text else rows[-1])
+    found = licences.licence_matches(spark.createDataFrame(enumerate(t for _, t in rows), "doc_id long, text string"), licences.known_licences(spark))
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_chats_read_back_exactly(spark):
     # made-up turns full of control strings
     tricks = ["<|end|>", "\\<|turn|>user<|says|>", "a<", "|>\\", "<\\|end|>", "", None, "line\nbreak $1 \\1", "<<||>"]

@@ -28,7 +28,12 @@ _CACHED_WORDS = 300_000
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    """Runs of letters in lower case."""
+    found = _WORD.findall(text.lower())
+    if "".join(found).isalpha():
+        return found
+    # the pattern also takes fractions and the like for letters
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -62,11 +67,15 @@ class LanguageModel:
                 return self.evidence[n][found].mean(axis=0)
         return None
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its probability; ``und`` and 0 without letters or any evidence."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Most likely language, its probability, and whether any word or n-gram speaks for it.
+
+        A text without letters gives ``und`` and 0.  Where nothing is known, all languages are
+        as likely, and the first by name is given.
+        """
         words = words_of(text or "")
         if not words or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         if len(self.seen) > _CACHED_WORDS:
             self._forget()
         for word in set(words).difference(self.seen):
@@ -79,12 +88,10 @@ class LanguageModel:
                 self.seen_evidence[row] = evidence
             self.seen[word] = row
         rows = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
-        if not rows.any():
-            return UNKNOWN, 0.0
         total = self.seen_evidence[rows].sum(axis=0)
         chance = np.exp(total - total.max())
         best = int(chance.argmax())
-        return self.languages[best], float(chance[best] / chance.sum())
+        return self.languages[best], float(chance[best] / chance.sum()), bool(rows.any())
 
     def __reduce__(self) -> tuple:
         return LanguageModel, (self.languages, self.levels, self.evidence)
@@ -144,18 +151,20 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """``struct<lang, score>`` for a text column.
+    """``struct<lang, score, known>`` for a text column.
 
-    A null text, one without letters and one in which the model knows no word or
-    n-gram give ``und`` with score 0; every other text, of any length, gives a
-    language of the model.
+    A null text and one without letters give ``und`` with score 0; every other text, of
+    any length, gives a language of the model.  ``known`` is false if the model knows no
+    word or n-gram of the text.  A model without languages always gives ``und``.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, known boolean")
     def predict(texts: pa.Array) -> pa.Array:
         found = [shared.value.predict(text.as_py()) for text in texts]
-        return pa.StructArray.from_arrays([pa.array([a for a, _ in found], pa.string()), pa.array([b for _, b in found], pa.float64())], ["lang", "score"])
+        columns = zip(*found) if found else ((), (), ())
+        kinds = (pa.string(), pa.float64(), pa.bool_())
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "score", "known"])
 
     return predict(text)
 

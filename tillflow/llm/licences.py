@@ -12,6 +12,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.stored import stored
 from tillflow.sources.tables import read_table
 
 #: Spellings that mean the same in licence texts.
@@ -96,9 +97,19 @@ def _filed_texts() -> list[tuple[str, str]]:
     return found
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words of a text without copyright lines, in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\na-z]*(?:copyright|\(c\)|©)[^\n]*$", " ")
+#: After the word copyright: what shows that a line is part of the terms, wherever it was wrapped, and states no holder.
+_NO_HOLDER = (
+    "notice|holder|owner|licen[cs]|law|interest|disclaim|statement|treat|protect|like|"
+    "(?:also|and|as|for|in|is|of|on|or|that|the|to|under|which)\\b"
+)
+_COPYRIGHT_LINE = rf"(?m)^[^\na-z]*(?:copyright\b(?![^\n\w(©\[<]*(?:$|{_NO_HOLDER}))|(?:\(c\)|©)\s*(?:copyright\b|[0-9]))[^\n]*$"
+
+
+def canonical(text: Column, with_holders: bool = False) -> Column:
+    """Lower-case words of a text in one spelling, without lines that state a copyright unless ``with_holders``."""
+    text = F.lower(text)
+    if not with_holders:
+        text = F.when(text.rlike(r"copyright|\(c\)|©"), F.regexp_replace(text, _COPYRIGHT_LINE, " ")).otherwise(text)
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {usual} "))
@@ -123,13 +134,20 @@ def licence_matches(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     Null and blank texts match nothing.  Rows that repeat an id share their notices.
     """
-    digests = known.select("licence", canonical(F.col("text")).alias("text")).where("text <> ''")
+    forms = known.select("licence", F.explode(F.array(canonical(F.col("text")), canonical(F.col("text"), True))).alias("text"))
+    digests = forms.where("text <> ''")
     digests = digests.groupBy(F.sha2("text", 256).alias("known_digest")).agg(F.min("licence").alias("licence"))
-    whole = documents.select("doc_id", F.sha2(canonical(F.coalesce("text", F.lit(""))), 256).alias("digest"))
+    digests = stored(digests, "licence-digests")  # a small file, which joins send to all tasks as long as it is small
+    text = F.coalesce("text", F.lit(""))
+    # a text that was wrapped anew may have its copyright statement and terms on one line
+    digest, full_digest = (F.sha2(canonical(text, with_holders), 256) for with_holders in (False, True))
+    whole = documents.select("doc_id", digest.alias("digest"), full_digest.alias("full_digest"))
     lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("known_digest"))
     notices = lines.join(digests, "known_digest").groupBy("doc_id").agg(F.array_sort(F.collect_set("licence")).alias("notices"))
-    found = whole.join(digests, F.col("digest") == F.col("known_digest"), "left").select("doc_id", "digest", "licence")
+    full = digests.select(F.col("known_digest").alias("known_full"), F.col("licence").alias("full_licence"))
+    found = whole.join(digests, F.col("digest") == F.col("known_digest"), "left").join(full, F.col("full_digest") == F.col("known_full"), "left")
+    found = found.select("doc_id", "digest", F.coalesce("licence", "full_licence").alias("licence"))
     nothing = F.array().cast("array<string>")
     return found.join(notices, "doc_id", "left").withColumn("notices", F.coalesce("notices", nothing))
 
