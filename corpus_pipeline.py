@@ -19,37 +19,68 @@ from tillflow.llm.stored import stored
 from tillflow.sources.tables import read_table
 
 
+def _folded(documents: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the whole row as ``row``, so that added columns can't meet others of the same name."""
+    return documents.select(*columns, F.struct("*").alias("row"))
+
+
 def known_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Label documents that have no language yet, and drop those in no known one, such as null texts and those without letters."""
+    """Label documents that have no language yet, and drop those in no known one.
+
+    These are null texts, texts without letters and those in which no word or part of a
+    word is known.  If no document at all has a label, nothing can be learned and all
+    are kept as they are.  Repeated rows are judged alike; other columns pass through.
+    """
     model = language_id.fit_languages(documents)
-    language = language_id.predicted_language(spark, model, F.col("text"))
+    if not model.languages:
+        return documents
+    language = language_id.predicted_language(spark, model, F.col("row.text"))
     # behind a generator, the filter doesn't predict a second time
-    found = documents.select("*", F.explode(F.array(language)).alias("predicted")).where(F.col("predicted.lang") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "predicted.lang")).select(*documents.columns)
+    found = _folded(documents).select("row", F.explode(F.array(language)).alias("predicted")).where("predicted.known")
+    columns = [F.col("row")[c].alias(c) for c in documents.columns]
+    columns[documents.columns.index("lang")] = F.coalesce("row.lang", "predicted.lang").alias("lang")
+    return found.select(*columns)
 
 
 def no_recurring_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut boilerplate lines from the texts, and drop documents that were nothing else."""
-    cleaned = line_templates.without_recurring_lines(documents)
-    cleaned = cleaned.where("dropped_lines = 0 OR trim(text) <> ''")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    """Cut boilerplate lines from the texts, and drop documents that were nothing else.
+
+    Null and blank texts stay, and so do rows without an id.  Rows that repeat an id
+    lose the same lines.  ``n_chars`` follows the text; other columns pass through.
+    """
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    folded = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    cleaned = line_templates.without_recurring_lines(folded).where("dropped_lines = 0 OR trim(text) <> ''")
+    columns = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast("long")
+    return cleaned.select(*(columns[c].alias(c) for c in documents.columns))
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies, and all others."""
+    """Keep the document with the smallest id of every group of near copies, and all others.
+
+    Null and blank texts and rows without an id are in no group.  Rows that repeat an
+    id stay or go together; other columns pass through.
+    """
     groups = jaccard_join.jaccard_components(documents.select("doc_id", "text"))
     copies = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("id")).distinct(), "copies")
-    suspects, others = split_by_ids(documents, "doc_id", copies)
-    return suspects.join(copies, F.col("doc_id") == F.col("id"), "left_anti").union(others)
+    suspects, others = split_by_ids(_folded(documents, "doc_id"), "doc_id", copies)
+    kept = suspects.join(copies, F.col("doc_id") == F.col("id"), "left_anti").union(others)
+    return kept.select("row.*")
 
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that sources near their target weights."""
+    """Repeat or leave out whole documents so that sources near their target weights.
+
+    Null and blank texts have no words to take and are left out.  Rows without a source
+    are one source; rows without an id are left out.  Other columns pass through.
+    """
     mix = source_mix.mixed_documents(documents.select("doc_id", "source", "text"))
     copies = mix.where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
-    repeated = documents.join(copies.select(F.col("doc_id").alias("id"), "copies"), F.col("doc_id") == F.col("id"))
+    repeated = stored(_folded(documents, "doc_id").join(copies.where("copies > 0"), "doc_id").select("row", "copies"), "repeated")
     # each round of copies has partitions of its own, so that packing doesn't put copies side by side
-    rounds = [repeated.where(F.col("copies") >= i).select(*documents.columns) for i in range(1, source_mix.MOST_REPEATS + 1)]
+    rounds = [repeated.where(F.col("copies") >= i).select("row.*") for i in range(1, source_mix.MOST_REPEATS + 1)]
     return reduce(DataFrame.union, rounds)
 
 
