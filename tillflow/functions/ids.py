@@ -27,17 +27,12 @@ def transaction_id(day: Column, store_id: Column, lane: Column, trans_seq: Colum
     only its first ten characters are used).  Any part that does not fit its
     width, or is negative, yields NULL: the id never wraps or truncates.
     """
-    day_text = F.regexp_replace(F.substring(day.cast("string"), 1, 10), "-", "")
+    digits = F.replace(F.substring(day.cast("string"), 1, 10), F.lit("-"), F.lit(""))
+    number = F.when(F.length(digits) == 8, digits.try_cast("bigint"))
     fits = (
-        day_text.rlike(r"^[0-9]{8}\z")
+        number.between(0, 92_233_719)  # the id of a later day would pass 64 bits
         & store_id.between(0, 99_999)
         & lane.between(0, 99)
         & trans_seq.between(0, 9_999)
     )
-    digits = F.concat(
-        day_text,
-        F.lpad(store_id.cast("string"), 5, "0"),
-        F.lpad(lane.cast("string"), 2, "0"),
-        F.lpad(trans_seq.cast("string"), 4, "0"),
-    )
-    return F.when(fits, digits.try_cast("bigint"))
+    return F.when(fits, number * 10**11 + store_id * 10**6 + lane * 10**4 + trans_seq)

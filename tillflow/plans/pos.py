@@ -24,9 +24,9 @@ sequence.
 
 Physical plan of the fact:
 
-1. scan with a tag pre-filter; copies removed by a hash aggregate on the raw
-   columns (map-side partial step, so even a huge group of copies collapses
-   before the shuffle);
+1. one scan with a tag pre-filter for all record kinds; copies removed by a hash
+   aggregate on the raw columns (map-side partial step, so even a huge group of
+   copies collapses before the shuffle);
 2. split + type once per line (whole-stage generated), store lookup by
    broadcast (size checked) -> ``tx_id``;
 3. hash-partition items on ``tx_id``; void cancellation (one window on
@@ -40,6 +40,8 @@ Physical plan of the fact:
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,6 +154,18 @@ def distinct_lines(log: DataFrame, tags: list[str] | None = None) -> DataFrame:
     return raw.dropDuplicates()
 
 
+def distinct_lines_by_tag(log: DataFrame, *tags: str) -> list[DataFrame]:
+    """Distinct lines of each of ``tags``, all from one scan and one shuffle of the log.
+
+    The tag comes out of a one-row generator: filters on it stay above the shuffle,
+    which is thus the same for all parts and runs once.
+    """
+    lines = distinct_lines(log, list(tags))
+    tag = F.struct(F.split_part(F.col("line"), F.lit(","), F.lit(2)).alias("_of"))
+    tagged = lines.select(*LINE_KEY, F.inline(F.array(tag)))
+    return [tagged.filter(F.col("_of") == t).select(*LINE_KEY) for t in tags]
+
+
 def classify_lines(log: DataFrame, tags: list[str] | None = None, distinct: bool = True) -> DataFrame:
     """Distinct lines, split and typed once, with ``_tag``, typed candidates and ``reason``.
 
@@ -165,12 +179,15 @@ def classify_lines(log: DataFrame, tags: list[str] | None = None, distinct: bool
     row where it is read (no shuffle), for callers that keep only a few rows.
     """
     if distinct:
-        lines = distinct_lines(log, tags)
-    else:
-        raw = log.select(*LINE_KEY)
-        if tags is not None:
-            raw = raw.filter(F.split_part(F.col("line"), F.lit(","), F.lit(2)).isin(tags))
-        lines = spread_input(raw)
+        return typed_lines(distinct_lines(log, tags))
+    raw = log.select(*LINE_KEY)
+    if tags is not None:
+        raw = raw.filter(F.split_part(F.col("line"), F.lit(","), F.lit(2)).isin(tags))
+    return typed_lines(spread_input(raw))
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Each of ``lines`` split and typed, see :func:`classify_lines`."""
     split = lines.withColumn("_fields", F.split(F.col("line"), ",", -1))
     typed = split.select(*LINE_KEY, "_fields", F.inline(F.array(_typed_candidates())))
     tag = F.col("_tag")
@@ -215,29 +232,35 @@ def _short_record_values(code_name: str, emp_name: str) -> dict[str, Column]:
     }
 
 
-def item_lines(log: DataFrame, distinct: bool = True) -> DataFrame:
-    """Typed TT records, one row per distinct log row (per log row with ``distinct=False``)."""
-    values = _item_values()
-    return _readable(classify_lines(log, ["TT"], distinct), "TT").select(
-        *LINE_KEY, *[col.alias(name) for name, col in values.items()]
-    )
+def _typed(classified: DataFrame, tag: str, values: dict[str, Column]) -> DataFrame:
+    return _readable(classified, tag).select(*LINE_KEY, *[col.alias(name) for name, col in values.items()])
 
 
-def _short_lines(log: DataFrame, tag: str, code_name: str, emp_name: str) -> DataFrame:
-    values = _short_record_values(code_name, emp_name)
-    return _readable(classify_lines(log, [tag]), tag).select(
-        *LINE_KEY, *[col.alias(name) for name, col in values.items()]
-    )
+def _typed_items(classified: DataFrame) -> DataFrame:
+    return _typed(classified, "TT", _item_values())
+
+
+def _typed_promotions(classified: DataFrame) -> DataFrame:
+    return _typed(classified, "PP", _short_record_values("promotion_code", "pos_emp_num"))
+
+
+def _typed_cards(classified: DataFrame) -> DataFrame:
+    return _typed(classified, "LL", _short_record_values("loyalty_card_no", "pos_emp_num"))
+
+
+def item_lines(log: DataFrame, distinct: bool = True) -> DataFrame:
+    """Typed TT records, one row per distinct log row (per log row with ``distinct=False``)."""
+    return _typed_items(classify_lines(log, ["TT"], distinct))
 
 
 def promotion_lines(log: DataFrame) -> DataFrame:
     """Typed PP records; fields after the seventh are ignored."""
-    return _short_lines(log, "PP", "promotion_code", "pos_emp_num")
+    return _typed_promotions(classify_lines(log, ["PP"]))
 
 
 def loyalty_lines(log: DataFrame) -> DataFrame:
     """Typed LL records; the card number stays text."""
-    return _short_lines(log, "LL", "loyalty_card_no", "pos_emp_num")
+    return _typed_cards(classify_lines(log, ["LL"]))
 
 
 def _without_line(df: DataFrame) -> DataFrame:
@@ -450,7 +473,8 @@ def sales_fact(
     ``loyalty_member_num``: each match adds a row, no match leaves NULL.
     """
     stores = _store_keys(store)
-    items = _keyed_by_tx_id(item_lines(log), stores).repartition("tx_id")
+    item, promotion_part, card = (typed_lines(lines) for lines in distinct_lines_by_tag(log, "TT", "PP", "LL"))
+    items = _keyed_by_tx_id(_typed_items(item), stores).repartition("tx_id")
     survivors = cancel_voids(items, keys=["tx_id", "tx_date", "product_code"], order=VOID_ORDER)
     products = product.select("product_id", "product_code")
     fact = survivors.join(products, "product_code").select(
@@ -463,10 +487,10 @@ def sales_fact(
         "tx_date",
     )
     promos = _attachments(
-        promotion_lines(log), stores, "promotion_code", promotion, "promo_code", "promo_code_id"
+        _typed_promotions(promotion_part), stores, "promotion_code", promotion, "promo_code", "promo_code_id"
     )
     cards = _attachments(
-        loyalty_lines(log), stores, "loyalty_card_no", loyalty, "card_no", "loyalty_member_num"
+        _typed_cards(card), stores, "loyalty_card_no", loyalty, "card_no", "loyalty_member_num"
     )
     return fact.join(promos, "tx_id", "left").join(cards, "tx_id", "left").select(*FACT_COLUMNS)
 
@@ -495,9 +519,13 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Store rejected lines by the day of their file; days without new files keep theirs."""
+    """Store rejected lines by the day of their file; days without new files keep theirs.
+
+    They are few, but a full load has one file per day: all cores share these.
+    """
     day = F.coalesce(F.get(F.split("source_file", "/"), 1), F.lit("unknown"))
-    dated = rejects.withColumn("file_day", day).hint("rebalance", "file_day")
+    cores = rejects.sparkSession.sparkContext.defaultParallelism
+    dated = rejects.withColumn("file_day", day).repartition(cores, "file_day")
     writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("file_day").parquet(path)
 
@@ -697,15 +725,27 @@ def tag_items_with_product_ids(items: DataFrame, extended: DataFrame) -> DataFra
     return items.join(ids, "product_code", "left")
 
 
+def last_sales_day(log: DataFrame) -> datetime.date | None:
+    """The latest transaction day that has items left once voids are cancelled.
+
+    Voids cancel within a day, so that only the last days are looked at: usually one.
+    """
+    days = _with_tx_date(item_lines(log, distinct=False)).filter("add_remove_flag = 1").select("tx_date").distinct()
+    for day in sorted((r["tx_date"] for r in days.collect()), reverse=True):
+        if not surviving_items(lines_mentioning(log, [day])).filter(F.col("tx_date") == day).isEmpty():
+            return datetime.date.fromisoformat(day)
+    return None
+
+
 def last_week_sales(log: DataFrame, product: DataFrame) -> DataFrame:
     """Sales per product code over the last seven days of surviving item lines.
 
-    The window ends at the latest transaction day among the surviving items.
+    The window ends at the latest transaction day among the surviving items.  Only
+    the lines of these days are shuffled.
     """
-    survivors = surviving_items(log)
-    latest = survivors.select(F.max(F.try_to_date(F.col("tx_date"), "yyyy-MM-dd"))).scalar()
-    start = F.date_sub(latest, 6)
-    week = survivors.filter(F.try_to_date(F.col("tx_date"), "yyyy-MM-dd").between(start, latest))
+    last = last_sales_day(log)
+    days = [(last - datetime.timedelta(i)).isoformat() for i in range(7)] if last else []
+    week = surviving_items(lines_mentioning(log, days)).filter(F.col("tx_date").isin(days))
     totals = week.groupBy("product_code").agg(
         _money_sum(F.col("amount")).alias("sales"),
         _money_sum(F.col("discount")).alias("discount"),
@@ -715,8 +755,8 @@ def last_week_sales(log: DataFrame, product: DataFrame) -> DataFrame:
     return tag_items_with_product_ids(totals, extended).select(
         "product_id",
         "product_code",
-        F.date_format(start, "yyyy-MM-dd").alias("window_start"),
-        F.date_format(latest, "yyyy-MM-dd").alias("window_end"),
+        F.lit(days[-1] if days else None).cast("string").alias("window_start"),
+        F.lit(days[0] if days else None).cast("string").alias("window_end"),
         "sales",
         "discount",
         "lines",
