@@ -84,6 +84,18 @@ def test_repeated_passages_of_short_lines_are_found(spark, prose):
     assert {(r["doc_id"], r["removed"]) for r in found} == {(1, False), (2, True), (3, True)}
 
 
+def test_paragraphs_count_by_their_runs(spark):
+    rows = [(1, 0, 9), (1, 9, 9), (1, 18, 6), (1, 40, 9), (1, 49, 9), (2, 5, 30), (2, 5, 30), (3, 5, 8), (3, 5, 8), (3, 5, 8), (None, 1, 30)]
+    found = paragraph_dedup.in_long_runs(spark.createDataFrame(rows, "doc_id long, first_word long, words long"), 24)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([*rows[:3], *rows[5:7], rows[10]], key=str)
+
+
+def test_short_repeats_are_left_alone(spark, prose):
+    quote = prose(79, 15)
+    rows = [(i, f"{prose(20 + i, 40)}\n{quote}\n{prose(40 + i, 40)}") for i in range(5)]
+    assert paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
 def test_fingerprints_estimate_similarity(spark, prose):
     text = prose(9, 900)
     pairs = [(text, _edited(text, range(0, 900, step))) for step in (20, 60, 300)] + [(text, prose(8, 900)), (text, text), (None, ""), ("", text), ("a b", "a b")]
