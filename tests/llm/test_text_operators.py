@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import textwrap
@@ -62,6 +63,41 @@ def test_documents_are_related_by_any_term():
     assert list(packing.retrieval_order(documents, [5] * 4, 20, 20))[:4] == [0, 1, 3, 2]
 
 
+def test_scores_equal_plain_bm25():
+    rng = np.random.default_rng(3)
+    documents = [rng.zipf(1.4, n) % 300 for n in rng.integers(0, 90, 60)]
+    lengths = [len(d) for d in documents]
+    index = packing.ShardIndex(documents)
+    for seed in range(0, 60, 7):
+        expected = np.zeros(60)
+        for term in set(documents[seed].tolist()):
+            uses = [(d == term).sum() for d in documents]
+            holders = sum(u > 0 for u in uses)
+            if holders > 1:
+                rarity = math.log(1 + (60 - holders + 0.5) / (holders + 0.5))
+                expected += [rarity * u * 2.2 / (u + 1.2 * (0.25 + 0.75 * n / np.mean(lengths))) for u, n in zip(uses, lengths)]
+        assert np.allclose(index.scores(seed, 60), expected, atol=1e-4)
+
+
+def test_copies_of_a_text_go_to_different_windows():
+    documents = [np.array([1, 2, 3, i // 2]) for i in range(8)]  # four texts, twice each
+    order = list(packing.retrieval_order(documents, [5] * 8, 20, 20))
+    assert sorted(order) == list(range(8)) and len({i // 2 for i in order[:4]}) == 4
+
+
+def test_topics_spread_over_the_input_share_sequences(spark, prose, tokenizer_file):
+    topics = [prose(500 + t, 12).split() for t in range(40)]
+    rng = np.random.default_rng(8)
+    for documents in (800, 3200):  # the share of related neighbours doesn't fall as the table grows
+        rows = [(i, " ".join([*rng.choice(topics[i % 40], 40), prose(i, 40)])) for i in range(documents)]
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id")
+        sequences = defaultdict(list)
+        for p in packing.packed_sequences(table, tokenizer_file, window=1024).where("start = 0").collect():
+            sequences[p["sequence_id"]].append(p["doc_id"] % 40)
+        same = sum(a == b for s in sequences.values() for a in s for b in s) - documents
+        assert same > 0.5 * (sum(len(s) ** 2 for s in sequences.values()) - documents)
+
+
 def test_languages_on_held_out_text(spark, odd_documents, no_documents):
     words = {"aa": ["ka", "lo", "kalo", "lomi"], "bb": ["zer", "unt", "zerunt", "drunz"]}
     rows = [(i, lang, " ".join(np.random.default_rng(i).choice(w, 30))) for i in range(40) for lang, w in words.items()]

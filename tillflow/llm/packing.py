@@ -1,9 +1,11 @@
 """Pack documents into training sequences next to related documents.
 
-Every shard of documents gets an inverted index with BM25 weights.  The document
+Documents are first dealt by topic: by the word that says most about each of them, as
+counted over all documents, wherever they stand in the input.  Every shard of documents gets an inverted index with BM25 weights.  The document
 that opens a window is the query; its nearest unused neighbours follow until the
 window is full.  The document that reaches over the end is cut there and opens the
-next window, so that windows are always full.
+next window, so that windows are always full.  Copies of one text don't count as
+related: they go to different windows while anything else is left.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.text import slices
+from tillflow.llm.text import counted_sorted, mix, slices, word_hashes
 from tillflow.llm.word_tokens import WordTokens
 from tillflow.sources.tables import read_table
 
@@ -28,6 +30,10 @@ END_OF_DOCUMENT = 1
 SHARD_DOCUMENTS = 1024
 SHARD_BYTES = 1 << 24
 _K1, _B = 1.2, 0.75
+#: Terms that more than this share of a shard holds are kept as whole rows, which are faster to add up.
+_COMMON = 1 / 8
+#: Counters of the documents that hold a word; words share them by hash, so that their size doesn't grow.
+COUNTERS = 1 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -46,6 +52,11 @@ class ShardIndex:
         rarity = np.log1p((len(documents) - holders + 0.5) / (holders + 0.5))
         norm = _K1 * (1 - _B + _B * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
         self.weight = np.repeat(rarity, holders) * uses * (_K1 + 1) / (uses + norm[self.document])
+        common = holders > _COMMON * len(documents)
+        self.common_row = np.where(common, np.cumsum(common) - 1, -1)
+        row = np.repeat(self.common_row, holders)
+        self.common_weight = np.zeros((int(common.sum()), len(documents)), np.float32)
+        self.common_weight[row[row >= 0], self.document[row >= 0]] = self.weight[row >= 0]
         # each document's own terms that others hold too
         rank = np.repeat(np.arange(len(holders)), holders)
         shared = np.flatnonzero(np.repeat(holders, holders) > 1)
@@ -55,30 +66,38 @@ class ShardIndex:
     def scores(self, document: int, count: int) -> np.ndarray:
         """BM25 score of all documents for the terms of one."""
         terms = self.terms[self.cuts[document] : self.cuts[document + 1]]
-        if not len(terms):
-            return np.zeros(count)
-        at = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms.tolist()])
-        return np.bincount(self.document[at], self.weight[at], count)
+        row = self.common_row[terms]
+        total = self.common_weight[row[row >= 0]].sum(axis=0)
+        terms = terms[row < 0]
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return total + np.bincount(self.document[at], self.weight[at], count)
 
 
 def retrieval_order(documents: list[np.ndarray], sizes: list[int], room: int, window: int) -> Iterator[int]:
     """Order in which a shard's documents fill windows; ``room`` is left in the first one."""
     index, unused = ShardIndex(documents), np.ones(len(documents), bool)
-    scores, seed, first = None, None, 0
+    text = np.unique([hash(d.tobytes()) for d in documents], return_inverse=True)[1]
+    fresh = np.ones(len(documents), bool)  # no copy of a text in the open window
+    scores, seed = None, None
     for _ in documents:
+        free = unused & fresh
+        if not free.any():
+            free = unused
         best = -1
         if seed is not None:
             if scores is None:
                 scores = index.scores(seed, len(documents))
-            scores[~unused] = 0
-            best = int(scores.argmax())
-        if best < 0 or scores[best] <= 0:  # nothing related is left: go on in the given order
-            first += int(unused[first:].argmax())
-            best = first
+            related = np.where(free, scores, 0)
+            best = int(related.argmax())
+        if best < 0 or related[best] <= 0:  # nothing related is left: go on in the given order
+            best = int(free.argmax())
         unused[best] = False
         yield best
         if sizes[best] >= room or seed is None:  # it opens a window, so the next ones are its neighbours
             seed, scores = best, None
+            fresh[:] = True
+        fresh[text == text[best]] = False
         room = window - (sizes[best] - room) % window if sizes[best] >= room else room - sizes[best]
 
 
@@ -129,6 +148,64 @@ _PIECES = pa.schema(
 )
 
 
+def count_holders(documents: DataFrame) -> np.ndarray:
+    """How many of all ``documents(text)`` hold each word, in ``COUNTERS`` counters, and the number of documents at the end."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(COUNTERS + 1, np.int64)
+        for batch in batches:
+            for _, part in slices(batch.column("text")):
+                words, _, _ = counted_sorted(*word_hashes(part))
+                holders[:-1] += np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                holders[-1] += len(part)
+        used = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(holders[used])], ["counter", "holders"])
+
+    parts = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "counter long, holders long")
+    found = parts.groupBy("counter").agg(F.sum("holders").alias("holders")).toArrow()
+    holders = np.zeros(COUNTERS + 1, np.int64)
+    holders[found.column("counter").to_numpy()] = found.column("holders").to_numpy()
+    return holders
+
+
+def topic_places(texts: pa.Array, ids: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """A number for each text that texts on one topic share.
+
+    It stands for the word used most for its rarity, among those that other documents
+    hold too.  The documents of a frequent word are dealt over several numbers by a hash
+    of their ``ids``, so that about a shard's documents share one at most.  Texts without
+    such a word are spread by that hash alone.
+    """
+    places = mix(ids.view(np.uint64) + np.uint64(1))
+    for row, part in slices(texts):
+        words, uses, bounds = counted_sorted(*word_hashes(part))
+        held = holders[(words % np.uint64(COUNTERS)).astype(np.int64)]
+        weight = np.where(held > 1, uses * np.log1p(holders[-1] / np.maximum(held, 1)) ** 2, 0)
+        filled = np.flatnonzero(np.diff(bounds))
+        if not len(filled):
+            continue
+        most = np.maximum.reduceat(weight, bounds[:-1][filled])
+        owner = np.repeat(np.arange(len(filled)), np.diff(bounds)[filled])
+        top = np.flatnonzero((weight == most[owner]) & (weight > 0))
+        owner, first = np.unique(owner[top], return_index=True)
+        top, at = top[first], row + filled[owner]
+        groups = -(-held[top] // SHARD_DOCUMENTS)
+        places[at] = mix(words[top] + places[at] % groups.astype(np.uint64))
+    return places.view(np.int64)
+
+
+def by_topic(documents: DataFrame) -> DataFrame:
+    """``documents(doc_id, text)`` dealt and sorted so that those on one topic lie together."""
+    holders = documents.sparkSession.sparkContext.broadcast(count_holders(documents))
+
+    @F.arrow_udf("long")
+    def place(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        return pa.array(topic_places(texts, ids.to_numpy(zero_copy_only=False), holders.value))
+
+    placed = documents.withColumn("place", place("text", F.xxhash64("doc_id")))
+    return placed.repartition("place").sortWithinPartitions("place", "doc_id").select("doc_id", "text")
+
+
 def packed_sequences(documents: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
     """Pieces of ``documents(doc_id, text)`` that fill sequences of ``window`` tokens.
 
@@ -139,8 +216,8 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, window: int = WI
     rest makes sequences of smaller powers of two.
 
     Null and blank texts give the end id alone.  Rows that repeat an id are packed
-    as documents of their own.  Shards are cut within the partitions of the input, so
-    no text is shuffled; repartition it first to put related documents together.
+    as documents of their own.  Related documents are found wherever they stand in the
+    input: all texts are shuffled once, by topic.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +236,8 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, window: int = WI
         yield windows.batch()
 
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(pack, schema)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return by_topic(rows).mapInArrow(pack, schema)
 
 
 def run_packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -105,15 +105,21 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
     return mix(total[kept]), np.concatenate(([0], np.cumsum(kept)))[rows]
 
 
-def distinct_sorted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's hashes sorted, without repeats."""
+def counted_sorted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's hashes sorted, without repeats, how often each occurs in the row, and the rows' bounds."""
     hashes = hashes.copy()
     for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
         hashes[a:b].sort()
     new = np.ones(len(hashes), bool)
     new[1:] = hashes[1:] != hashes[:-1]
     new[rows[:-1][np.diff(rows) > 0]] = True
-    return hashes[new], np.concatenate(([0], np.cumsum(new)))[rows]
+    return hashes[new], np.diff(np.flatnonzero(np.append(new, True))), np.concatenate(([0], np.cumsum(new)))[rows]
+
+
+def distinct_sorted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's hashes sorted, without repeats."""
+    distinct, _, bounds = counted_sorted(hashes, rows)
+    return distinct, bounds
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
