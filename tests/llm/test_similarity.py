@@ -84,6 +84,15 @@ def test_repeated_passages_of_short_lines_are_found(spark, prose):
     assert {(r["doc_id"], r["removed"]) for r in found} == {(1, False), (2, True), (3, True)}
 
 
+def test_short_lines_inside_a_passage_belong_to_it(spark, prose):
+    lines = [prose(81, 18), prose(82, 4), prose(83, 16), prose(84, 2), prose(85, 17)]
+    passage = "\n".join(lines)
+    rows = [(1, f"{prose(86, 40)}\n{passage}\n{prose(87, 30)}"), (2, f"{prose(88, 21)}\n{passage}\n{prose(89, 50)}")]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered = {(r["doc_id"], i) for r in found for i in range(r["first_word"], r["first_word"] + r["words"])}
+    assert covered == {(1, i) for i in range(40, 97)} | {(2, i) for i in range(21, 78)}
+
+
 def test_paragraphs_count_by_their_runs(spark):
     rows = [(1, 0, 9), (1, 9, 9), (1, 18, 6), (1, 40, 9), (1, 49, 9), (2, 5, 30), (2, 5, 30), (3, 5, 8), (3, 5, 8), (3, 5, 8), (None, 1, 30)]
     found = paragraph_dedup.in_long_runs(spark.createDataFrame(rows, "doc_id long, first_word long, words long"), 24)
