@@ -79,7 +79,7 @@ def mixed_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) ->
     mix = source_mix.mixed_documents(documents.select("doc_id", "source", "text"))
     copies = mix.where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
     repeated = stored(_folded(documents, "doc_id").join(copies.where("copies > 0"), "doc_id").select("row", "copies"), "repeated")
-    # each round of copies has partitions of its own, so that packing doesn't put copies side by side
+    # one round per copy; packing puts the copies of a text into different windows
     rounds = [repeated.where(F.col("copies") >= i).select("row.*") for i in range(1, source_mix.MOST_REPEATS + 1)]
     return reduce(DataFrame.union, rounds)
 
