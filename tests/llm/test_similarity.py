@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillflow.llm import jaccard_join, neighbours, paragraph_dedup
-from tillflow.llm.components import connected_components
+from tillflow.llm.components import connected_components, shared_key_links
 from tillflow.llm.fingerprints import fingerprint, likeness
 from tillflow.llm.text import shingle_sets
 
@@ -38,6 +38,14 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_join_the_ids_of_a_shared_key_alone(spark):
+    near = (7 << 24) + 1  # differs from the key before in its last bits only
+    rows = [(1, near - 1), (2, near), (3, -5), (4, -5), (9, -5), (9, -5), (4, 11), (3, 11), (6, 12)]
+    found = shared_key_links(spark.createDataFrame(rows, "id long, key long")).collect()
+    assert sorted(map(tuple, found)) == [(3, 4), (3, 9)]
+    assert shared_key_links(spark.createDataFrame([], "id long, key long")).count() == 0
+
+
 def test_jaccard_groups_equal_brute_force(spark, prose, monkeypatch):
     texts = {}
     for base in range(12):
