@@ -192,6 +192,15 @@ def test_cut_lines_recur_in_enough_documents(spark, prose):
     assert cut >= 90
 
 
+def test_lines_recur_alike_among_few_and_many_documents(spark):
+    line = "Sign up for the garden letter of this week"
+    few = spark.range(5).selectExpr("id AS doc_id", f"concat('own', id, '\n{line}') AS text")
+    many = few.union(spark.range(5, 15_000).selectExpr("id", "concat('own', id)"))
+    for documents in (few, many):
+        found = line_templates.without_recurring_lines(documents).where("dropped_lines > 0").collect()
+        assert sorted((r["doc_id"], r["text"]) for r in found) == [(i, f"own{i}") for i in range(1, 5)]
+
+
 def test_short_lines_recur_as_they_are(spark, prose):
     own = [f"{prose(i, 9)}\n\nRoom {i}" for i in range(6)]
     found = _without_recurring_lines(spark, [f"{text}\nAll rights reserved.\nMenu" for text in own])

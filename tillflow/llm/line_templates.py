@@ -11,7 +11,6 @@ All work is done by Spark's own expressions.
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +22,8 @@ from tillflow.sources.tables import read_table
 
 #: Leading tokens that choose a leaf.
 DEPTH = 3
-#: Documents in which a template recurs, at least, and their number as a share of the root of all: see :func:`enough_documents`.
+#: Documents in which a template recurs, at least, however many there are.
 MIN_DOCUMENTS = 5
-ROOT_SHARE = 0.05
 #: Share of its tokens, and of its words after the leading ones, in which a line agrees with its template.
 AGREEMENT = 0.7
 #: Lines of a leaf meet by a few tokens: by two, nearly all that agree do; by five, they do so apart from the rest of a large leaf.
@@ -35,15 +33,6 @@ CHOICES = 12
 VARIABLE = "<*>"
 
 
-def enough_documents(documents: int) -> int:
-    """Documents in which a template recurs, among so many: 5 up to 10,000, 50 of a million, 500 of 100 million.
-
-    Prose repeats by chance more often the more there is; a site's boilerplate doesn't
-    grow as fast as the whole corpus.
-    """
-    return max(MIN_DOCUMENTS, math.ceil(ROOT_SHARE * math.sqrt(documents)))
-
-
 def _leaf(line: Column) -> Column:
     """Leaf of a line of words, or null if it has none.
 
@@ -137,18 +126,19 @@ def recurring_lines(documents: DataFrame, min_documents: int) -> DataFrame:
     return dropped.where("doc_id <> keeper").groupBy("doc_id").agg(F.collect_list("pos").alias("lines"))
 
 
-def without_recurring_lines(documents: DataFrame, min_documents: int | None = None) -> DataFrame:
+def without_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``documents`` with boilerplate lines cut from ``text``, and their number as ``dropped_lines``.
 
-    A line is boilerplate if its template is in ``min_documents`` or more; by default
-    their number follows that of all, see :func:`enough_documents`.  Lines without a
-    letter or digit, such as rules and brackets, stay.
+    A line is boilerplate if its template is in ``min_documents`` or more, so that more
+    documents never bring back a line.  Prose repeats by chance more often the more there
+    is; give a higher number where that matters.  Lines without a letter or digit, such as
+    rules and brackets, stay.
 
     Needs ``doc_id`` and ``text``; all other columns pass through.  Null and empty
     texts stay as they are.  Rows that repeat an id count as one document and lose
     the same lines.  Rows without an id are left alone.
     """
-    found = recurring_lines(documents.where("doc_id IS NOT NULL").select("doc_id", "text"), min_documents or enough_documents(documents.count()))
+    found = recurring_lines(documents.where("doc_id IS NOT NULL").select("doc_id", "text"), min_documents)
     found = stored(found.select(F.col("doc_id").alias("dropped_from"), F.col("lines").alias("dropped_at")), "dropped-lines")
     affected, others = split_by_ids(documents, "doc_id", found.select(F.col("dropped_from").alias("id")))
     # the list grows with the documents, so it is sorted and merged, never sent to all executors
