@@ -29,10 +29,7 @@ def strict_double(text: Column) -> Column:
 
 def minute_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` naming a real calendar minute, else NULL."""
-    return F.when(
-        text.rlike(MINUTE_TS_TEXT),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")),
-    )
+    return F.when(text.rlike(MINUTE_TS_TEXT), text.try_cast("timestamp"))
 
 
 def two_layout_date(text: Column) -> Column:

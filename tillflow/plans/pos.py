@@ -103,14 +103,24 @@ def _f(i: int) -> Column:
     return field(F.col("_fields"), i)
 
 
+# Fields that are typed, and the tags of the records that have them there.
+INTEGER_FIELDS = {1: "TT PP LL BB", 3: "TT", 5: "PP LL", 6: "PP LL", 7: "TT BB", 8: "BB", 9: "TT", 10: "TT"}
+NUMBER_FIELDS = {4: "BB", 5: "TT BB", 6: "TT"}
+TIME_FIELDS = {7: "PP LL", 9: "BB", 11: "TT"}
+
+
 def _typed_candidates() -> Column:
-    """Every typed field any record layout needs, parsed once per line."""
+    """Every typed field that the line's record layout needs, parsed once per line; others are NULL."""
+
+    def of(tags: str, value: Column) -> Column:
+        return F.when(_f(2).isin(tags.split()), value)
+
     return F.struct(
         _f(2).alias("_tag"),
         F.size("_fields").alias("_n_fields"),
-        *[strict_int(_f(i)).alias(f"_i{i}") for i in (1, 3, 5, 6, 7, 8, 9, 10)],
-        *[strict_double(_f(i)).alias(f"_d{i}") for i in (4, 5, 6)],
-        *[minute_timestamp(_f(i)).isNotNull().alias(f"_t{i}") for i in (7, 9, 11)],
+        *[of(tags, strict_int(_f(i))).alias(f"_i{i}") for i, tags in INTEGER_FIELDS.items()],
+        *[of(tags, strict_double(_f(i))).alias(f"_d{i}") for i, tags in NUMBER_FIELDS.items()],
+        *[of(tags, minute_timestamp(_f(i)).isNotNull()).alias(f"_t{i}") for i, tags in TIME_FIELDS.items()],
     )
 
 
