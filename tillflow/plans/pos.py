@@ -545,17 +545,17 @@ def replace_fact_dates(spark: SparkSession, fact: DataFrame, path: str, dates: l
 
     Dates with new rows are overwritten through dynamic partition overwrite;
     dates without rows have their old partition folder removed.  All other
-    partitions are left byte-for-byte as they were.
+    partitions are left byte-for-byte as they were.  The fact is computed once:
+    a date whose files are the same after the write has no new rows.
     """
-    from tillflow.sources.files import delete_path, list_partition_values
-
-    subset = reliable_checkpoint(fact.filter(F.col("tx_date").isin(dates)))
-    present = {r["tx_date"] for r in subset.select("tx_date").distinct().collect()}
-    if present:
-        write_fact(subset, path)
-    for day in set(dates) - present:
-        if day in list_partition_values(spark, path, "tx_date"):
-            delete_path(spark, f"{path.rstrip('/')}/tx_date={day}")
+    from tillflow.sources.files import delete_path, file_names
+
+    folders = [f"{path.rstrip('/')}/tx_date={day}" for day in set(dates)]
+    before = {folder: file_names(spark, folder) for folder in folders}
+    write_fact(fact.filter(F.col("tx_date").isin(dates)), path)
+    for folder, files in before.items():
+        if files and file_names(spark, folder) == files:
+            delete_path(spark, folder)
 
 
 # ---------------------------------------------------------------------------
