@@ -37,8 +37,11 @@ def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger
 def write_batch(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``batch_id=...``, replacing a replayed batch.
 
-    The batch folders lie within folders of the columns ``within``.
+    The batch folders lie within folders of the columns ``within``.  Rows are first
+    brought together by these, or every task would write a file to every folder.
     """
+    if within:
+        df = df.hint("rebalance", *within)
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")

@@ -30,6 +30,7 @@ from tillflow.plans.pos import (
     sales_fact,
 )
 from tillflow.session import new_work_dir
+from tillflow.sources.files import partitions_with
 from tillflow.sources.tables import read_table
 from tillflow.streaming.common import (
     DEFAULT_INTERVAL,
@@ -43,8 +44,8 @@ LANDING_SCHEMA = "source_file STRING, line_no BIGINT, line STRING, batch_id BIGI
 
 
 def readable_dated_lines(log: DataFrame) -> DataFrame:
-    """Readable TT, PP and LL lines with the date of their transaction."""
-    cls = classify_lines(log).filter(F.col("_tag").isin("TT", "PP", "LL") & F.col("reason").isNull())
+    """Readable TT, PP and LL lines with the date of their transaction, copies included."""
+    cls = classify_lines(log, ["TT", "PP", "LL"], distinct=False).filter(F.col("reason").isNull())
     ts = F.when(F.col("_tag") == "TT", F.get("_fields", 10)).otherwise(F.get("_fields", 6))
     return cls.select(*LINE_KEY, F.substring(ts, 1, 10).alias("tx_date"))
 
@@ -64,9 +65,8 @@ def start_pos_fact_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(rejected_lines(batch), rejects, batch_id)
-        dated = readable_dated_lines(batch)
-        write_batch(dated, landing, batch_id, within=("tx_date",))
-        dates = [r["tx_date"] for r in dated.select("tx_date").distinct().collect()]
+        write_batch(readable_dated_lines(batch), landing, batch_id, within=("tx_date",))
+        dates = partitions_with(spark, landing, "tx_date", f"batch_id={batch_id}")
         if not dates:
             return
         # only the folders of these dates are listed and read
