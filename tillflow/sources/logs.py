@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.session import reliable_checkpoint
+from tillflow.session import new_work_dir
 from tillflow.sources.files import _fs_and_path
 
 
@@ -26,7 +26,9 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    lines = reliable_checkpoint(lines)
+    staged = new_work_dir(spark, "numbered_lines")
+    lines.write.parquet(staged)  # fixes the row ids
+    lines = spark.read.schema(lines.schema).parquet(staged)
     blocks = lines.groupBy("source_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
